@@ -8,8 +8,8 @@ row vanish silently.
 Strict mode (the default) turns a code with two label rows, and a link kind in
 use without exactly one lookup row, into a job failure that names the code.
 Lenient mode joins the label rows as they are (two label rows double a group)
-and keeps the number of label rows found in `n_*` columns, so that a pre-write
-check can report every problem at once.
+and keeps the number of label rows found in `n_<label>` columns, so that a
+pre-write check can report every problem at once.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codecensus.functions.constants import UNNAMED_LINK_KIND
+from codecensus.sources import schemas
 from codecensus.sources.model import Snapshot
 
 
-def _lookup(table: DataFrame, codes: list[str], labels: list[str], strict: bool) -> DataFrame:
+def _lookup(table: DataFrame, codes: list[str], labels: list[str], strict: bool, tag: str) -> DataFrame:
+    """Lookup rows renamed `<tag>_<column>`, with their count per code in `<tag>_n`.
+    Strict lookups hold one row per code."""
     if strict:
-        return table.groupBy(*codes).agg(F.count(F.lit(1)).alias("n_rows"),
-                                         *[F.min(c).alias(c) for c in labels])
-    return table.select(*codes, *labels,
-                        F.count(F.lit(1)).over(Window.partitionBy(*codes)).alias("n_rows"))
+        out = table.groupBy(*codes).agg(F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(c) for c in labels])
+    else:
+        out = table.select(*codes, *labels, F.count(F.lit(1)).over(Window.partitionBy(*codes)).alias("_n"))
+    return out.select(*[F.col(c).alias(f"{tag}_{c}") for c in codes + labels], F.col("_n").alias(f"{tag}_n"))
 
 
 def _code_text(cols: list[str]) -> Column:
@@ -48,35 +51,34 @@ def label_types(df: DataFrame, snapshot: Snapshot, code: str, name: str,
 
     Rows whose code has no label row are dropped.
     """
-    wanted = ["objtypstr"] + (["lngstr"] if language else [])
-    lookup = _lookup(snapshot.objtypstr, ["objtyp"], wanted, strict).withColumnRenamed("n_rows", f"n_{name}")
-    joined = df.join(lookup, df[code] == lookup["objtyp"], "inner").drop("objtyp")
-    label = F.col("objtypstr")
-    lang = F.col("lngstr") if language else None
+    tag = f"_{name}"
+    lookup = _lookup(snapshot.objtypstr, ["objtyp"], ["objtypstr", "lngstr"], strict, tag)
+    joined = df.join(lookup, df[code] == lookup[f"{tag}_objtyp"], "inner")
+    label, lang, n = F.col(f"{tag}_objtypstr"), F.col(f"{tag}_lngstr"), F.col(f"{tag}_n")
     if strict:
-        dup = F.col(f"n_{name}") > 1
-        label = _fail_if(dup, "object type has more than one label row:", [code], label)
-        if language:
-            lang = _fail_if(dup, "object type has more than one label row:", [code], lang)
-    out = joined.withColumn(name, label)
+        label = _fail_if(n > 1, "object type has more than one label row:", [code], label)
+        lang = _fail_if(n > 1, "object type has more than one label row:", [code], lang)
+    out = [F.col(c) for c in df.columns] + [label.alias(name)]
     if language:
-        out = out.withColumn(language, lang)
-    out = out.drop("objtypstr", "lngstr")
-    return out.drop(f"n_{name}") if strict else out
+        out.append(lang.alias(language))
+    if not strict:
+        out.append(n.alias(f"n_{name}"))
+    return joined.select(*out)
 
 
 def label_properties(df: DataFrame, snapshot: Snapshot, strict: bool = True) -> DataFrame:
     """Add `prop_type_str` for (prop_type, prop_sub_type); unlabelled kinds are dropped."""
-    lookup = _lookup(snapshot.objdscref, ["inftyp", "infsubtyp"], ["dsc"], strict) \
-        .withColumnRenamed("n_rows", "n_prop_type_str")
-    joined = df.join(lookup, (df["prop_type"] == lookup["inftyp"]) & (df["prop_sub_type"] == lookup["infsubtyp"]),
-                     "inner").drop("inftyp", "infsubtyp")
-    label = F.col("dsc")
+    tag = "_prop"
+    lookup = _lookup(snapshot.objdscref, ["inftyp", "infsubtyp"], ["dsc"], strict, tag)
+    joined = df.join(lookup, (df["prop_type"] == lookup[f"{tag}_inftyp"])
+                     & (df["prop_sub_type"] == lookup[f"{tag}_infsubtyp"]), "inner")
+    label, n = F.col(f"{tag}_dsc"), F.col(f"{tag}_n")
     if strict:
-        label = _fail_if(F.col("n_prop_type_str") > 1, "property kind has more than one label row:",
-                         ["prop_type", "prop_sub_type"], label)
-    out = joined.withColumn("prop_type_str", label).drop("dsc")
-    return out.drop("n_prop_type_str") if strict else out
+        label = _fail_if(n > 1, "property kind has more than one label row:", ["prop_type", "prop_sub_type"], label)
+    out = [F.col(c) for c in df.columns] + [label.alias("prop_type_str")]
+    if not strict:
+        out.append(n.alias("n_prop_type_str"))
+    return joined.select(*out)
 
 
 def label_link_kinds(df: DataFrame, snapshot: Snapshot, strict: bool = True) -> DataFrame:
@@ -86,24 +88,23 @@ def label_link_kinds(df: DataFrame, snapshot: Snapshot, strict: bool = True) ->
     use with no lookup row or with two fails the job in strict mode; in lenient
     mode such rows keep a NULL label and `n_link_type_str` tells the count.
     """
-    lookup = _lookup(snapshot.csv_linktype, ["acctyplo", "acctyphi"], ["staticdesc"], strict) \
-        .withColumnRenamed("n_rows", "n_link_type_str")
-    joined = df.join(lookup, (df["link_type_lo"] == lookup["acctyplo"]) & (df["link_type_hi"] == lookup["acctyphi"]),
-                     "left").drop("acctyplo", "acctyphi")
-    found = F.coalesce(F.col("n_link_type_str"), F.lit(0))
-    label = F.when(found > 0, F.coalesce(F.col("staticdesc"), F.lit(UNNAMED_LINK_KIND)))
+    tag = "_kind"
+    lookup = _lookup(snapshot.csv_linktype, ["acctyplo", "acctyphi"], ["staticdesc"], strict, tag)
+    joined = df.join(lookup, (df["link_type_lo"] == lookup[f"{tag}_acctyplo"])
+                     & (df["link_type_hi"] == lookup[f"{tag}_acctyphi"]), "left")
+    found = F.coalesce(F.col(f"{tag}_n"), F.lit(0))
+    label = F.when(found > 0, F.coalesce(F.col(f"{tag}_staticdesc"), F.lit(UNNAMED_LINK_KIND)))
+    kind = ["link_type_lo", "link_type_hi"]
+    out = [F.col(c) for c in df.columns]
     if strict:
-        label = _fail_if(found == 0, "link kind has no label row:", ["link_type_lo", "link_type_hi"],
-                         _fail_if(found > 1, "link kind has more than one label row:",
-                                  ["link_type_lo", "link_type_hi"], label))
-        return joined.withColumn("link_type_str", label).drop("staticdesc", "n_link_type_str")
-    return joined.withColumn("link_type_str", label).withColumn("n_link_type_str", found).drop("staticdesc")
+        label = _fail_if(found == 0, "link kind has no label row:", kind,
+                         _fail_if(found > 1, "link kind has more than one label row:", kind, label))
+        return joined.select(*out, label.alias("link_type_str"))
+    return joined.select(*out, label.alias("link_type_str"), found.alias("n_link_type_str"))
 
 
 def label_family(df: DataFrame, snapshot: Snapshot, family, strict: bool = True) -> DataFrame:
     """Attach every label a census family stores."""
-    from codecensus.sources import schemas
-
     if family in (schemas.OBJECT, schemas.STRING_PROPERTY, schemas.NUMERIC_PROPERTY):
         out = label_types(df, snapshot, "object_type", "object_type_str", "language", strict)
         if family is not schemas.OBJECT:
