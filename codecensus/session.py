@@ -23,12 +23,20 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Streams keep one state entry per distinct row and per join side for their whole
+# life; RocksDB keeps that state on local disk instead of the executor heap.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "codecensus", extra: dict | None = None) -> SparkSession:
     """Create (or return) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
+    conf.update(STREAMING_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():

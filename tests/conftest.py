@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -41,8 +42,8 @@ def duck(src: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
-    if isinstance(v, bool):
-        return v
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     return v
 
 
