@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from codecensus.functions.constants import (
     DYNAMIC_LINK_RF, DYNAMIC_STATUS_EXPLICIT, DYNAMIC_STATUS_IMPLICIT, INT32_MAX, INT32_MIN)
-from codecensus.operators.scope import State, flag, flagged_scope, measurable_properties
+from codecensus.operators.scope import State, flag, flagged_scope, join_scope, measurable_properties
 from codecensus.sources import schemas
 from codecensus.sources.model import Snapshot
 
@@ -39,26 +39,29 @@ def _counts(n: int) -> list[Column]:
     return [F.count_if(F.col(flag(i))).alias(value(i)) for i in range(n)]
 
 
-def object_wide(snapshot: Snapshot, states: list[State]) -> DataFrame:
+def object_wide(snapshot: Snapshot, states: list[State], scope: DataFrame | None = None) -> DataFrame:
     """object_type, value_i: scoped objects per type."""
-    scope = flagged_scope(snapshot, states)
+    scope = scope if scope is not None else flagged_scope(snapshot, states)
     return (scope.groupBy(F.col("objtyp").alias("object_type"))
             .agg(*_counts(len(states))))
 
 
-def string_property_wide(snapshot: Snapshot, states: list[State]) -> DataFrame:
+def string_property_wide(snapshot: Snapshot, states: list[State], scope: DataFrame | None = None) -> DataFrame:
     """object_type, prop_type, prop_sub_type, value_i: distinct string-property rows
-    of scoped objects. The text is never compared, only counted."""
-    scope = flagged_scope(snapshot, states)
-    props = snapshot.string_properties()
-    joined = props.join(scope.withColumnRenamed("idkey", "idobj"), ["idobj", "snap"])
+    of scoped objects. The text is never compared, only counted.
+
+    Repeats are removed before the join (spread on every column, so a row
+    repeated a billion times costs one row per task); a heavily described object
+    is then a skewed join key that adaptive execution splits."""
+    scope = scope if scope is not None else flagged_scope(snapshot, states)
+    joined = join_scope(snapshot.string_properties(), scope, "idobj", "objtyp")
     return (joined.groupBy(F.col("objtyp").alias("object_type"), F.col("inftyp").alias("prop_type"),
                            F.col("infsubtyp").alias("prop_sub_type"))
             .agg(*_counts(len(states))))
 
 
 def numeric_property_wide(snapshot: Snapshot, states: list[State], exact_totals: bool = False,
-                          strict: bool = True) -> DataFrame:
+                          strict: bool = True, scope: DataFrame | None = None) -> DataFrame:
     """object_type, prop_type, prop_sub_type, value_i, total_i, nonnull_i.
 
     value_i counts rows (NULL values included); total_i sums the non-NULL values.
@@ -67,9 +70,8 @@ def numeric_property_wide(snapshot: Snapshot, states: list[State], exact_totals:
     overflow detection, so no group can overflow silently. A group whose values
     are all NULL has a NULL total, which fails the job when `strict`.
     """
-    scope = flagged_scope(snapshot, states)
-    props = measurable_properties(snapshot)
-    joined = props.join(scope.withColumnRenamed("idkey", "idobj"), ["idobj", "snap"])
+    scope = scope if scope is not None else flagged_scope(snapshot, states)
+    joined = join_scope(measurable_properties(snapshot), scope, "idobj", "objtyp")
     aggs = []
     for i in range(len(states)):
         in_state = F.col(flag(i))
@@ -106,26 +108,22 @@ def overflow_groups(snapshot: Snapshot, snap: int = 1, cutoff: int | None = None
             .select("object_type", "prop_type", "prop_sub_type", F.col(total(0)).alias("raw_total")))
 
 
-def link_wide_by_code(snapshot: Snapshot, states: list[State]) -> DataFrame:
+def link_wide_by_code(snapshot: Snapshot, states: list[State], scope: DataFrame | None = None) -> DataFrame:
     """caller_type, link_type_lo, link_type_hi, called_type, prop, value_i.
 
     Links of ordinary kind with a non-negative dynamic code whose two ends are
     scoped in the state. Plan: join the deduplicated links to the scope on the
     caller, pre-aggregate per callee (a heavily called object collapses to one
-    row per caller type, kind and code in each task), then join the much smaller
-    result to the scope on the callee and aggregate.
+    row per caller type, kind and code in each task before the shuffle), then
+    join the much smaller result to the scope on the callee and aggregate.
     """
     n = len(states)
-    scope = flagged_scope(snapshot, states)
+    scope = scope if scope is not None else flagged_scope(snapshot, states)
     links = snapshot.links(where=(F.col("accknd") == 0) & (F.col("prop") >= 0))
-    caller = scope.select(F.col("idkey").alias("idclr"), "snap", F.col("objtyp").alias("caller_type"),
-                          *[F.col(flag(i)).alias(f"c_{i}") for i in range(n)])
-    callee = scope.select(F.col("idkey").alias("idcle"), "snap", F.col("objtyp").alias("called_type"),
-                          *[F.col(flag(i)).alias(f"e_{i}") for i in range(n)])
-    per_callee = (links.join(caller, ["idclr", "snap"])
-                  .groupBy("idcle", "snap", "caller_type", "acctyplo", "acctyphi", "prop")
+    with_caller = join_scope(links, scope, "idclr", "caller_type", "c_")
+    per_callee = (with_caller.groupBy("idcle", "snap", "caller_type", "acctyplo", "acctyphi", "prop")
                   .agg(*[F.count_if(F.col(f"c_{i}")).alias(f"n_{i}") for i in range(n)]))
-    both = per_callee.join(callee, ["idcle", "snap"])
+    both = join_scope(per_callee, scope, "idcle", "called_type", "e_")
     return (both.groupBy("caller_type", F.col("acctyplo").alias("link_type_lo"),
                          F.col("acctyphi").alias("link_type_hi"), "called_type", "prop")
             .agg(*[F.sum(F.when(F.col(f"e_{i}"), F.col(f"n_{i}")).otherwise(0)).cast("bigint")
@@ -148,16 +146,19 @@ def dynamic_link_wide(by_code: DataFrame, n_states: int) -> DataFrame:
 
 
 def family_wide(snapshot: Snapshot, states: list[State], family, exact_totals: bool = False,
-                strict: bool = True, by_code: DataFrame | None = None) -> DataFrame:
-    """Unlabelled wide census of one family."""
+                strict: bool = True, by_code: DataFrame | None = None,
+                scope: DataFrame | None = None) -> DataFrame:
+    """Unlabelled wide census of one family; pass `scope` (and for links
+    `by_code`) to share them between the families of one plan."""
     n = len(states)
+    scope = scope if scope is not None else flagged_scope(snapshot, states)
     if family is schemas.OBJECT:
-        return object_wide(snapshot, states)
+        return object_wide(snapshot, states, scope)
     if family is schemas.STRING_PROPERTY:
-        return string_property_wide(snapshot, states)
+        return string_property_wide(snapshot, states, scope)
     if family is schemas.NUMERIC_PROPERTY:
-        return numeric_property_wide(snapshot, states, exact_totals, strict)
-    by_code = by_code if by_code is not None else link_wide_by_code(snapshot, states)
+        return numeric_property_wide(snapshot, states, exact_totals, strict, scope)
+    by_code = by_code if by_code is not None else link_wide_by_code(snapshot, states, scope)
     if family is schemas.LINK:
         return link_wide(by_code, n)
     if family is schemas.DYNAMIC_LINK:

@@ -51,17 +51,20 @@ def flag(i: int) -> str:
 def flagged_scope(snapshot: Snapshot, states: list[State]) -> DataFrame:
     """(idkey, snap, objtyp, in_0..in_k): objects scoped in at least one state.
 
-    The semi-join leaves the result hash-partitioned on (idkey, snap), which is
-    the key of every later join, so each extract is shuffled once and the scope
-    itself is never re-shuffled.
+    Object ids are unique within a snapshot, so there is no hot key here: the
+    objects are hash-partitioned once on (idkey, snap) for the semi-join, repeats
+    are removed within those partitions, and every later join on (id, snap)
+    finds the scope already partitioned on its key. Callers build the scope
+    once per plan and join it unrenamed, so Spark reuses its exchanges.
     """
-    keys = snapshot.keys()
+    keys = snapshot.code_keys.select("idkey", "snap", "objtyp")
     live = [s for s in states if not s.empty]
     if live and all(s.cutoff is not None for s in live):
         # Every state is limited: the widest cutoff reaches the Parquet scan.
         keys = keys.where(F.col("idkey") <= F.lit(max(s.cutoff for s in live)))
-    members = snapshot.memberships().select("idobj", "snap")
-    scoped = keys.join(members, (keys.idkey == members.idobj) & (keys.snap == members.snap), "left_semi")
+    members = snapshot.memberships().select("idobj", F.col("snap").alias("member_snap"))
+    scoped = keys.join(members, (keys.idkey == members.idobj) & (keys.snap == members.member_snap),
+                       "left_semi").distinct()
     flags = [s.includes(F.col("idkey"), F.col("snap")).alias(flag(i)) for i, s in enumerate(states)]
     out = scoped.select("idkey", "snap", "objtyp", *flags)
     any_state = F.lit(False)
@@ -89,9 +92,20 @@ def measurable_properties(snapshot: Snapshot, snap: int | None = None) -> DataFr
     return rows
 
 
-def _end(scope: DataFrame, end: str, type_name: str, prefix: str, n_states: int) -> DataFrame:
-    return scope.select(F.col("idkey").alias(end), "snap", F.col("objtyp").alias(type_name),
-                        *[F.col(flag(i)).alias(f"{prefix}{i}") for i in range(n_states)])
+def join_scope(rows: DataFrame, scope: DataFrame, id_column: str, type_name: str,
+               flag_prefix: str | None = None) -> DataFrame:
+    """Rows whose `id_column` is a scoped object of the same snapshot, with that
+    object's type as `type_name` (and its state flags as `<flag_prefix><i>`).
+
+    The scope is joined as it is and renamed afterwards, so that every join of
+    one plan against the same scope shares its exchanges.
+    """
+    r, s = rows.alias("r"), scope.alias("s")
+    joined = r.join(s, (F.col(f"r.{id_column}") == F.col("s.idkey")) & (F.col("r.snap") == F.col("s.snap")))
+    n_flags = len([c for c in scope.columns if c.startswith("in_")])
+    flags = [F.col(f"s.{flag(i)}").alias(f"{flag_prefix}{i}") for i in range(n_flags)] if flag_prefix else \
+        [F.col(f"s.{flag(i)}") for i in range(n_flags)]
+    return joined.select(*[F.col(f"r.{c}") for c in rows.columns], F.col("s.objtyp").alias(type_name), *flags)
 
 
 def scoped_links(snapshot: Snapshot, snap: int = 1, cutoff: int | None = None) -> DataFrame:
@@ -100,12 +114,9 @@ def scoped_links(snapshot: Snapshot, snap: int = 1, cutoff: int | None = None) -
     One row per distinct link: idacc, caller and callee types, link kind and the
     raw dynamic code `prop` (NULL stays NULL). Self-loops and parallel links stay.
     """
-    states = [State("S", snap, cutoff)]
-    scope = flagged_scope(snapshot, states)
+    scope = flagged_scope(snapshot, [State("S", snap, cutoff)])
     links = snapshot.links(where=F.col("accknd") == 0)
-    caller = _end(scope, "idclr", "caller_type", "c", 1)
-    callee = _end(scope, "idcle", "called_type", "e", 1)
-    return (links.join(caller, ["idclr", "snap"])
-            .join(callee, ["idcle", "snap"])
-            .select("idacc", "caller_type", F.col("acctyplo").alias("link_type_lo"),
-                    F.col("acctyphi").alias("link_type_hi"), "called_type", "prop"))
+    with_caller = join_scope(links, scope, "idclr", "caller_type", "c_")
+    both = join_scope(with_caller, scope, "idcle", "called_type", "e_")
+    return both.select("idacc", "caller_type", F.col("acctyplo").alias("link_type_lo"),
+                       F.col("acctyphi").alias("link_type_hi"), "called_type", "prop")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from codecensus.functions.constants import AFTER, BEFORE, DIFFERENCE_CODES, RETAINED
 from codecensus.operators import census, compare as comparing, labels
-from codecensus.operators.scope import State
+from codecensus.operators.scope import State, flagged_scope
 from codecensus.plans import runs
 from codecensus.session import shared_dir
 from codecensus.sources import schemas
@@ -60,11 +60,12 @@ def census_rows(snapshot: Snapshot, states: list[State], run_id: int | None = No
     label rows) fail the job; a numeric group with only NULL values keeps a NULL
     total for the constraint check to report.
     """
-    by_code = census.link_wide_by_code(snapshot, states)
+    scope = flagged_scope(snapshot, states)
+    by_code = census.link_wide_by_code(snapshot, states, scope)
     parts = []
     for family in schemas.FAMILIES:
         wide = census.family_wide(snapshot, states, family, exact_totals=exact_totals, strict=False,
-                                  by_code=by_code)
+                                  by_code=by_code, scope=scope)
         labelled = labels.label_family(wide, snapshot, family, strict=True)
         parts.append(_conform(census.to_long(labelled, family, states), family.name, run_id))
     return _union(parts)
