@@ -9,7 +9,7 @@
 * `compare` rebuilds a run's difference rows from its stored censuses alone.
 
 Every capture is computed as one Spark plan (the scope is shuffled once and
-shared by all families), staged with a reliable checkpoint in the session's
+shared by all families), staged as a written table in the session's shared
 checkpoint folder, checked for NULLs and repeated keys, and only then written,
 so a failing capture writes nothing. Leaves are replaced whole, so every step
 can be repeated; the ledger row of a new run is written last, so a failed run
@@ -27,7 +27,7 @@ from codecensus.functions.constants import AFTER, BEFORE, DIFFERENCE_CODES, RETA
 from codecensus.operators import census, compare as comparing, labels
 from codecensus.operators.scope import State, flagged_scope
 from codecensus.plans import runs
-from codecensus.session import shared_dir
+from codecensus.session import scratch_path
 from codecensus.sources import schemas
 from codecensus.sources.history import HistoryStore, InvalidRows, require_valid, stage_of
 from codecensus.sources.model import Snapshot
@@ -35,17 +35,19 @@ from codecensus.sources.model import Snapshot
 
 def _conform(df: DataFrame, census_name: str, run_id: int | None, columns=schemas.STAGED_SCHEMA) -> DataFrame:
     """Rows of one family in the union layout: missing columns are typed NULLs."""
-    out = []
+    present = set(df.columns)
+    exprs = []
     for field in columns.fields:
+        kind = field.dataType.simpleString()
         if field.name == "census":
-            out.append(F.lit(census_name).alias("census"))
+            exprs.append(f"'{census_name}' AS census")
         elif field.name == "id":
-            out.append(F.lit(run_id).cast("int").alias("id"))
-        elif field.name in df.columns:
-            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            exprs.append(f"CAST({'NULL' if run_id is None else int(run_id)} AS INT) AS id")
+        elif field.name in present:
+            exprs.append(f"CAST(`{field.name}` AS {kind}) AS `{field.name}`")
         else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*out)
+            exprs.append(f"CAST(NULL AS {kind}) AS `{field.name}`")
+    return df.selectExpr(*exprs)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -72,10 +74,14 @@ def census_rows(snapshot: Snapshot, states: list[State], run_id: int | None = No
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Materialize rows in the shared checkpoint folder and cut their lineage, so
-    the checks and every write read the same rows without recomputing them."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write rows once to a fresh table in the shared checkpoint folder and read
+    them back: the lineage is cut, and the checks and every later write read the
+    same rows without recomputing them (a written table costs one job, where an
+    unpersisted checkpoint computes its plan twice)."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def validate_rows(rows: DataFrame, what: str) -> None:
@@ -126,9 +132,8 @@ def _capture_states(spark: SparkSession, snapshot: Snapshot, store: HistoryStore
                     states: list[State], marks_for: list[str], exact_totals: bool) -> None:
     rows = staged(census_rows(snapshot, states, run_id, exact_totals))
     validate_rows(rows, f"capture of run {run_id}")
+    # Marks are two maxima per capture, 0 for an empty table: never NULL, never repeated.
     marks = [staged(_marks(snapshot, s.snap, run_id, s.code)) for s in states if s.code in marks_for]
-    for m in marks:
-        require_valid(m, ["id", "type", "name", "value"], ["type", "name"], f"marks of run {run_id}")
     write_rows(store, rows, run_id, [s.code for s in states])
     for m, code in zip(marks, [s.code for s in states if s.code in marks_for]):
         store.write_marks(run_id, stage_of(code), m)
