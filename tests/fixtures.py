@@ -157,3 +157,22 @@ def write_signatures(spark: SparkSession, folder: str) -> str:
         "sys_package_version": ([("BASE_LOCAL", "8.2.1")], [], []),
     }
     return write_snapshots(spark, folder, tables)
+
+
+def write_signature_drift(spark: SparkSession, folder: str) -> str:
+    """Before: method 28 is missing and project 3 has a method taking Tax (made up);
+    after: the signatures case as it is. Edge (2, 1) appears, edge (3, 4) vanishes."""
+    keys = [(i, 900, name) for i, name in SIGNATURE_PROJECTS]
+    keys += [(i, 100, name) for i, name, _ in SIGNATURE_CLASSES]
+    keys += [(i, 102, f"m{i}") for i, _, _ in SIGNATURE_METHODS if i not in (28, 30)]
+    owners = [(i, owner, 0) for i, _, owner in SIGNATURE_CLASSES]
+    owners += [(i, owner, 0) for i, owner, _ in SIGNATURE_METHODS if i != 28]
+    objects = [(i, 102, text) for i, _, text in SIGNATURE_METHODS if i != 28]
+    tables = {
+        "code_keys": (keys, [(31, 102, "m31")], [(28, 102, "m28")]),
+        "objpro": (owners, [(31, 3, 0)], [(28, 2, 0)]),
+        "objects": (objects, [(31, 102, "calc(Tax)")], [(28, 102, "Orders")]),
+        "objdsc": ([], [], []), "objinf": ([], [], []), "acc": ([], [], []),
+        "sys_package_version": ([("BASE_LOCAL", "8.2.1")], [], []),
+    }
+    return write_snapshots(spark, folder, tables)

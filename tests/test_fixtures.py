@@ -138,3 +138,9 @@ def test_project_dependencies(spark, signatures, tmp_path):
     again = sorted(tuple(r) for r in dep_jobs.java_project_dependencies(
         spark, signatures, store=str(tmp_path / "deps")).collect())
     assert again == got
+
+
+def test_dependency_drift(spark, tmp_path):
+    src = fixtures.write_signature_drift(spark, str(tmp_path / "drift"))
+    got = sorted(tuple(r) for r in dep_jobs.dependency_drift(spark, src).collect())
+    assert got == [(2, 1, "added", "lib", "app"), (3, 4, "removed", "util", "tax")]
