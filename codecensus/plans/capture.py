@@ -29,7 +29,7 @@ from codecensus.operators.scope import State, flagged_scope
 from codecensus.plans import runs
 from codecensus.session import scratch_path
 from codecensus.sources import schemas
-from codecensus.sources.history import HistoryStore, InvalidRows, require_valid, stage_of
+from codecensus.sources.history import HistoryStore, InvalidRows, capture_stage, require_valid, stage_of
 from codecensus.sources.model import Snapshot
 
 
@@ -101,11 +101,13 @@ def validate_rows(rows: DataFrame, what: str) -> None:
         raise InvalidRows(f"{what}: " + ", ".join(problems))
 
 
-def write_rows(store: HistoryStore, rows: DataFrame, run_id: int, codes: list[str]) -> None:
-    """Replace the stages holding `codes` with the staged rows, one job per stage."""
+def write_rows(store: HistoryStore, rows: DataFrame, run_id: int, codes: list[str],
+               stage=capture_stage) -> None:
+    """Replace the stages holding `codes` with the staged rows, one job per stage.
+    Captures use their own stage per code; difference rows pass `stage_of`."""
     by_stage: dict[str, list[str]] = {}
     for code in codes:
-        by_stage.setdefault(stage_of(code), []).append(code)
+        by_stage.setdefault(stage(code), []).append(code)
     for stage, stage_codes in by_stage.items():
         store.write_stage(run_id, stage, rows.where(F.col("type").isin(*stage_codes)))
 
@@ -136,7 +138,7 @@ def _capture_states(spark: SparkSession, snapshot: Snapshot, store: HistoryStore
     marks = [staged(_marks(snapshot, s.snap, run_id, s.code)) for s in states if s.code in marks_for]
     write_rows(store, rows, run_id, [s.code for s in states])
     for m, code in zip(marks, [s.code for s in states if s.code in marks_for]):
-        store.write_marks(run_id, stage_of(code), m)
+        store.write_marks(run_id, capture_stage(code), m)
 
 
 def retained_state(store: HistoryStore, run_id: int, snap: int) -> State:
@@ -160,7 +162,9 @@ def capture(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id
         states = [State(code, snap)]
         marks_for = [code]
     _capture_states(spark, snapshot, store, run_id, states, marks_for, exact_totals)
-    return read_run(store, run_id, [code])
+    parts = [_conform(store.stage_rows(family, run_id, capture_stage(code)).where(F.col("type") == code),
+                      family.name, run_id, schemas.CAPTURE_SCHEMA) for family in schemas.FAMILIES]
+    return _union(parts)
 
 
 def before(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: int = 0,
@@ -192,7 +196,7 @@ def compare(spark: SparkSession, store: HistoryStore, run_id: int, removed_links
         parts.append(_conform(diffs, family.name, run_id))
     rows = staged(_union(parts))
     validate_rows(rows, f"differences of run {run_id}")
-    write_rows(store, rows, run_id, list(DIFFERENCE_CODES))
+    write_rows(store, rows, run_id, list(DIFFERENCE_CODES), stage=stage_of)
     return read_run(store, run_id, list(DIFFERENCE_CODES))
 
 
@@ -227,11 +231,9 @@ def append_census(store: HistoryStore, family, rows: DataFrame, run_id: int, cod
     Rows of other runs and codes are untouched. A NULL anywhere, or a key that
     (run_id, code) already holds, fails the write with nothing written.
     """
-    stage = stage_of(code)
-    existing = store.rows(family, run_id, _codes_in_stage(store, family, run_id, stage))
-    new = rows.select(F.lit(int(run_id)).cast("int").alias("id"), F.lit(code).alias("type"),
-                      *family.columns)
-    combined = staged(_conform(existing.unionByName(new), family.name, run_id))
+    stage = capture_stage(code)
+    new = rows.select(F.lit(int(run_id)).cast("int").alias("id"), F.lit(code).alias("type"), *family.columns)
+    combined = staged(_conform(store.stage_rows(family, run_id, stage).unionByName(new), family.name, run_id))
     key = None if family is schemas.DYNAMIC_LINK else ["type", *family.key]
     require_valid(combined, ["id", "type", *family.columns], key, f"append to {family.table}")
     store.write_family(family, run_id, stage, combined)
@@ -242,22 +244,16 @@ def replace_stage(store: HistoryStore, family, run_id: int, codes, rows: DataFra
     """Make run `run_id`'s rows of the type codes `codes` exactly `rows` (which hold
     `type` and the family's columns); all other rows stay. Returns the run's rows."""
     codes = list(codes)
-    stages = sorted({stage_of(c) for c in codes})
-    keep_codes = [c for s in stages for c in _codes_in_stage(store, family, run_id, s) if c not in codes]
-    kept = store.rows(family, run_id, keep_codes) if keep_codes else None
-    new = rows.where(F.col("type").isin(*codes)).select(
-        F.lit(int(run_id)).cast("int").alias("id"), "type", *family.columns)
-    combined = new if kept is None else kept.unionByName(new)
-    combined = staged(_conform(combined, family.name, run_id))
+    parts = []
+    for stage in sorted({stage_of(c) for c in codes}):
+        mine = [c for c in codes if stage_of(c) == stage]
+        kept = store.stage_rows(family, run_id, stage).where(~F.col("type").isin(*mine))
+        new = rows.where(F.col("type").isin(*mine)).select(
+            F.lit(int(run_id)).cast("int").alias("id"), "type", *family.columns)
+        parts.append((stage, staged(_conform(kept.unionByName(new), family.name, run_id))))
     key = None if family is schemas.DYNAMIC_LINK else ["type", *family.key]
-    require_valid(combined, ["id", "type", *family.columns], key, f"replace in {family.table}")
-    for stage in stages:
-        store.write_family(family, run_id, stage, combined.where(
-            F.col("type").isin(*[c for c in set(codes) | set(keep_codes) if stage_of(c) == stage])))
+    for stage, combined in parts:
+        require_valid(combined, ["id", "type", *family.columns], key, f"replace in {family.table}")
+    for stage, combined in parts:
+        store.write_family(family, run_id, stage, combined)
     return store.history(family).where(F.col("id") == F.lit(int(run_id)))
-
-
-def _codes_in_stage(store: HistoryStore, family, run_id: int, stage: str) -> list[str]:
-    """Type codes currently stored in one leaf (a handful; only they reach the driver)."""
-    stored = store.history(family).where(F.col("id") == F.lit(int(run_id))).select("type").distinct()
-    return [r["type"] for r in stored.collect() if stage_of(r["type"]) == stage]

@@ -231,3 +231,14 @@ def test_schema_mismatch_fails_the_load(spark, tmp_path):
 
     with pytest.raises(SchemaMismatch, match="objpro"):
         load_snapshot(spark, src, 1)
+
+
+def test_capture_under_a_difference_code_keeps_the_difference_rows(spark, tmp_path):
+    src = _write(spark, tmp_path, _tables())
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    history_jobs._before_and_after(spark, src, store)
+    diffs = sorted(tuple(r) for r in capture.read_run(store, 1, ["X", "x", "N", "n", "D"]).collect())
+    captured = capture.capture(spark, load_snapshot(spark, src, 1), store, 1, "X", 1)
+    assert captured.where(F.col("census") == "object").count() == 5
+    after = capture.read_run(store, 1, ["x", "N", "n", "D"]).collect()
+    assert sorted(tuple(r) for r in after) == [d for d in diffs if d[2] != "X"]
