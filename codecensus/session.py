@@ -48,12 +48,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a private local one only when none is set."""
+    """The session's checkpoint folder.
+
+    A private local folder is made only for a local master with none set; a
+    cluster session without `spark.checkpoint.dir` is refused, since a folder
+    on one machine is not visible to the executors and does not survive them.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="codecensus-checkpoints-")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="codecensus-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

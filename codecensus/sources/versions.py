@@ -1,0 +1,101 @@
+"""Replacing a folder's contents without deleting anything.
+
+A *leaf* is a logical folder (one stage of one run, one dependency table, one
+stream increment) whose content a job replaces whole. Every write goes to a
+fresh folder `<leaf>/version=<version>` and, once the write has succeeded, is
+recorded as one row of a commit log; readers take the newest committed version
+of each leaf. A write that fails half-way is never committed and stays
+invisible, a rerun simply adds a newer version, and no earlier version is ever
+removed, so a store can be audited back to its first write.
+
+Versions sort by the writer's clock and carry a random suffix, so two writes
+never share a folder. One writer per store is assumed.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION_COLUMN = "version"
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("leaf", T.StringType(), False),
+    T.StructField(VERSION_COLUMN, T.StringType(), False),
+])
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one of this writer."""
+    return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def version_folder(leaf_path: str, version: str) -> str:
+    return f"{leaf_path.rstrip('/')}/{VERSION_COLUMN}={version}"
+
+
+def is_missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
+class CommitLog:
+    """The committed versions of the leaves under one root, kept at `<root>/commit_log`.
+
+    Leaves are named by their path relative to the root. The log holds one row
+    per committed write; the writer keeps the newest version of each leaf in
+    memory after its first read, so lookups cost no Spark job.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/commit_log"
+        self._latest: dict[str, str] | None = None
+
+    def table(self) -> DataFrame:
+        """Every commit row (leaf, version)."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        except AnalysisException as err:
+            if not is_missing(err):
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def newest(self) -> DataFrame:
+        """(leaf, version): the newest committed version of every leaf, as a DataFrame."""
+        return self.table().groupBy("leaf").agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+
+    def latest(self) -> dict[str, str]:
+        """Leaf name to its newest committed version (one entry per leaf written)."""
+        if self._latest is None:
+            self._latest = {r["leaf"]: r[VERSION_COLUMN] for r in self.newest().collect()}
+        return self._latest
+
+    def commit(self, leaf: str, version: str) -> None:
+        """Record a finished write of `leaf` as its current content."""
+        self.spark.createDataFrame([(leaf, version)], LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.path)
+        if self._latest is not None:
+            self._latest[leaf] = max(version, self._latest.get(leaf, version))
+
+    def write(self, leaf: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write `rows` as a new version of `leaf`, then commit it; returns the folder."""
+        version = new_version()
+        folder = version_folder(f"{self.root}/{leaf}", version)
+        writer = rows.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        self.commit(leaf, version)
+        return folder
+
+    def current_folders(self, prefix: str) -> list[str]:
+        """Folders of the newest committed versions of the leaves under `prefix`."""
+        head = prefix.rstrip("/") + "/"
+        return [version_folder(f"{self.root}/{leaf}", v) for leaf, v in sorted(self.latest().items())
+                if leaf == prefix or leaf.startswith(head)]
