@@ -86,30 +86,37 @@ def staged(df: DataFrame) -> DataFrame:
 
 def validate_rows(rows: DataFrame, what: str) -> None:
     """Every stored column is NOT NULL and keys are unique within (census, type);
-    dynamic-link keys may repeat. Two small jobs; only counts reach the driver."""
-    checks = [F.count_if((F.col("census") == family.name) & F.col(c).isNull()).alias(f"{family.name}__{c}")
-              for family in schemas.FAMILIES for c in ("id", "type", *family.columns)]
-    counts = rows.agg(*checks).first().asDict()
-    problems = [f"{name.replace('__', ': NULL ')}={n}" for name, n in counts.items() if n]
+    dynamic-link keys may repeat. One job over the staged rows (one per group):
+    per key, its row count and NULL counts, then their totals; only the totals
+    reach the driver."""
     keyed = [f for f in schemas.FAMILIES if f is not schemas.DYNAMIC_LINK]
     key_cols = sorted({k for f in keyed for k in f.key})
-    repeated = (rows.where(F.col("census").isin(*[f.name for f in keyed]))
-                .groupBy("census", "type", *key_cols).count().where(F.col("count") > 1)
-                .groupBy("census").count().collect())
-    problems += [f"{r['census']}: duplicate_key={r['count']}" for r in repeated]
+    null_checks = [(family.name, c) for family in schemas.FAMILIES for c in ("id", "type", *family.columns)]
+    per_key = rows.groupBy("census", "type", *key_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if((F.col("census") == name) & F.col(c).isNull()).alias(f"{name}__{c}")
+          for name, c in null_checks])
+    totals = per_key.agg(
+        *[F.sum(f"{name}__{c}").alias(f"{name}__{c}") for name, c in null_checks],
+        *[F.count_if((F.col("census") == f.name) & (F.col("n") > 1)).alias(f"{f.name}__repeated") for f in keyed])
+    counts = totals.first().asDict()
+    problems = [f"{name.replace('__', ': NULL ')}={n}" for name, n in counts.items()
+                if n and not name.endswith("__repeated")]
+    problems += [f"{name.removesuffix('__repeated')}: duplicate_key={n}" for name, n in counts.items()
+                 if n and name.endswith("__repeated")]
     if problems:
         raise InvalidRows(f"{what}: " + ", ".join(problems))
 
 
 def write_rows(store: HistoryStore, rows: DataFrame, run_id: int, codes: list[str],
-               stage=capture_stage) -> None:
+               stage=capture_stage, pending: list | None = None) -> None:
     """Replace the stages holding `codes` with the staged rows, one job per stage.
     Captures use their own stage per code; difference rows pass `stage_of`."""
     by_stage: dict[str, list[str]] = {}
     for code in codes:
         by_stage.setdefault(stage(code), []).append(code)
     for stage, stage_codes in by_stage.items():
-        store.write_stage(run_id, stage, rows.where(F.col("type").isin(*stage_codes)))
+        store.write_stage(run_id, stage, rows.where(F.col("type").isin(*stage_codes)), pending)
 
 
 def _marks(snapshot: Snapshot, snap: int, run_id: int, code: str) -> DataFrame:
@@ -136,9 +143,12 @@ def _capture_states(spark: SparkSession, snapshot: Snapshot, store: HistoryStore
     validate_rows(rows, f"capture of run {run_id}")
     # Marks are two maxima per capture, 0 for an empty table: never NULL, never repeated.
     marks = [staged(_marks(snapshot, s.snap, run_id, s.code)) for s in states if s.code in marks_for]
-    write_rows(store, rows, run_id, [s.code for s in states])
+    pending: list = []
+    write_rows(store, rows, run_id, [s.code for s in states], pending=pending)
     for m, code in zip(marks, [s.code for s in states if s.code in marks_for]):
-        store.write_marks(run_id, capture_stage(code), m)
+        store.write_marks(run_id, capture_stage(code), m, pending)
+    # Rows and marks of the capture become current in one commit.
+    store.commit(pending)
 
 
 def retained_state(store: HistoryStore, run_id: int, snap: int) -> State:
@@ -196,7 +206,9 @@ def compare(spark: SparkSession, store: HistoryStore, run_id: int, removed_links
         parts.append(_conform(diffs, family.name, run_id))
     rows = staged(_union(parts))
     validate_rows(rows, f"differences of run {run_id}")
-    write_rows(store, rows, run_id, list(DIFFERENCE_CODES), stage=stage_of)
+    pending: list = []
+    write_rows(store, rows, run_id, list(DIFFERENCE_CODES), stage=stage_of, pending=pending)
+    store.commit(pending)
     return read_run(store, run_id, list(DIFFERENCE_CODES))
 
 

@@ -76,23 +76,30 @@ class CommitLog:
             self._latest = {r["leaf"]: r[VERSION_COLUMN] for r in self.newest().collect()}
         return self._latest
 
-    def commit(self, leaf: str, version: str) -> None:
-        """Record a finished write of `leaf` as its current content."""
-        self.spark.createDataFrame([(leaf, version)], LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.path)
+    def commit(self, entries: list[tuple[str, str]]) -> None:
+        """Record finished writes (leaf, version) as current, all in one log file,
+        so the leaves of one commit become visible together or not at all."""
+        if not entries:
+            return
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         if self._latest is not None:
-            self._latest[leaf] = max(version, self._latest.get(leaf, version))
+            for leaf, version in entries:
+                self._latest[leaf] = max(version, self._latest.get(leaf, version))
 
-    def write(self, leaf: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write `rows` as a new version of `leaf`, then commit it; returns the folder."""
+    def stage(self, leaf: str, rows: DataFrame, partition_by: list[str] | None = None) -> tuple[str, str]:
+        """Write `rows` as a new, not yet committed version of `leaf`; returns (leaf, version)."""
         version = new_version()
-        folder = version_folder(f"{self.root}/{leaf}", version)
         writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        self.commit(leaf, version)
-        return folder
+        writer.parquet(version_folder(f"{self.root}/{leaf}", version))
+        return leaf, version
+
+    def write(self, leaf: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write `rows` as a new version of `leaf` and commit it; returns its folder."""
+        entry = self.stage(leaf, rows, partition_by)
+        self.commit([entry])
+        return version_folder(f"{self.root}/{leaf}", entry[1])
 
     def current_folders(self, prefix: str) -> list[str]:
         """Folders of the newest committed versions of the leaves under `prefix`."""
