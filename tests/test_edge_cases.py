@@ -242,3 +242,25 @@ def test_capture_under_a_difference_code_keeps_the_difference_rows(spark, tmp_pa
     assert captured.where(F.col("census") == "object").count() == 5
     after = capture.read_run(store, 1, ["x", "N", "n", "D"]).collect()
     assert sorted(tuple(r) for r in after) == [d for d in diffs if d[2] != "X"]
+
+
+def test_staged_rows_report_nulls_and_repeated_keys_in_one_check(spark):
+    labelled = F.lit("Ty"), F.lit("Java")
+    objects = spark.createDataFrame([("B", 7, 2), ("B", 7, 3), ("A", 7, 1)],
+                                    "type string, object_type int, value bigint") \
+        .select("*", labelled[0].alias("object_type_str"), labelled[1].alias("language"))
+    link_labels = [F.lit("Ty").alias("caller_type_str"), F.lit("calls").alias("link_type_str"),
+                   F.lit("Ty").alias("called_type_str"), F.lit("Java").alias("language")]
+    links = spark.createDataFrame([("B", 1, 2, 3, 4, None)], "type string, caller_type int, link_type_lo int, "
+                                  "link_type_hi int, called_type int, value bigint").select("*", *link_labels)
+    dynamic = spark.createDataFrame([("B", 1, 2, 3, 4, "E", "Y", 1), ("B", 1, 2, 3, 4, "E", "Y", 1)],
+                                    "type string, caller_type int, link_type_lo int, link_type_hi int, "
+                                    "called_type int, link_status string, link_rf string, value bigint") \
+        .select("*", *link_labels)
+    rows = (capture._conform(objects, "object", 1).unionByName(capture._conform(links, "link", 1))
+            .unionByName(capture._conform(dynamic, "dynamic_link", 1)))
+    with pytest.raises(InvalidRows) as err:
+        capture.validate_rows(rows, "check")
+    assert str(err.value) == "check: link: NULL value=1, object: duplicate_key=1"
+    capture.validate_rows(capture._conform(objects.where("value < 3"), "object", 1)
+                          .unionByName(capture._conform(dynamic, "dynamic_link", 1)), "check")
