@@ -17,7 +17,7 @@ from codecensus.plans import capture as plan
 from codecensus.plans import checks, reports, runs
 from codecensus.session import scratch_path
 from codecensus.sources import schemas
-from codecensus.sources.history import HistoryStore
+from codecensus.sources.history import HistoryStore, stage_column
 from codecensus.sources.model import load_snapshot
 
 # Columns of a drift report: the union of the families' keys and measures.
@@ -139,3 +139,19 @@ def run_marks(spark: SparkSession, source: str, store: str | None = None) -> Dat
     history = _store(spark, store)
     run_id = _before_and_after(spark, source, history)
     return history.marks(run_id).where(F.lit(run_id is not None))
+
+
+def census_history_summary(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Audit of a run after its after step was run twice: per census family and
+    type code, the rows the run holds, the stage holding them and how many
+    committed versions that stage has kept (2 for the rerun stages, 1 for 'B')."""
+    history = _store(spark, store)
+    run_id = _before_and_after(spark, source, history, repeat=2)
+    if run_id is None:
+        return spark.createDataFrame([], "id int, census string, type string, stage string, rows bigint, "
+                                         "versions bigint")
+    counts = (plan.read_run(history, run_id).groupBy("id", "census", "type")
+              .agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("stage", stage_column(F.col("type"))))
+    return (counts.join(history.stage_versions(), ["id", "stage"], "left")
+            .select("id", "census", "type", "stage", "rows", "versions"))
