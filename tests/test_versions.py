@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from codecensus.plans import capture
@@ -41,7 +42,8 @@ def test_an_uncommitted_write_stays_invisible(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path / "store"))
     kept = log.write("t", spark.createDataFrame([(1,)], "a int"))
     # A write that never reached its commit, as after a crash mid-job.
-    spark.createDataFrame([(9,)], "a int").write.parquet(version_folder(str(tmp_path / "store" / "t"), new_version()))
+    orphan = version_folder(str(tmp_path / "store" / "t"), new_version())
+    spark.createDataFrame([(9,)], "a int").write.parquet(orphan)
     assert CommitLog(spark, str(tmp_path / "store")).current_folders("t") == [kept]
 
 
@@ -93,3 +95,22 @@ def test_refreshing_dependencies_twice_keeps_both_versions(spark, tmp_path):
     refresh_dependencies(spark, load_snapshot(spark, src, 1), 1, store)
     assert len(_versions(tmp_path / "deps" / "delta_java_dependencies")) == 2
     assert sorted(map(tuple, read_dependency_table(spark, store, "delta_java_dependencies").collect())) == want
+
+
+def test_an_after_step_dying_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    src = fixtures.write_upgrade(spark, str(tmp_path / "src"))
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    run_id = capture.before(spark, load_snapshot(spark, src, 0), store, snap=0)
+    rows_before = sorted(map(tuple, capture.read_run(store, run_id).collect()))
+    marks_before = sorted(map(tuple, store.marks(run_id).collect()))
+
+    def die(pending):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(store, "commit", die)
+    with pytest.raises(RuntimeError):
+        capture.after(spark, load_snapshot(spark, src, 1), store, snap=1)
+    reopened = HistoryStore(spark, str(tmp_path / "history"))
+    assert sorted(map(tuple, capture.read_run(reopened, run_id).collect())) == rows_before
+    assert sorted(map(tuple, reopened.marks(run_id).collect())) == marks_before
+    assert (tmp_path / "history" / "census_history" / f"id={run_id}" / "stage=after").is_dir()
