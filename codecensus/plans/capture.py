@@ -141,12 +141,15 @@ def _capture_states(spark: SparkSession, snapshot: Snapshot, store: HistoryStore
                     states: list[State], marks_for: list[str], exact_totals: bool) -> None:
     rows = staged(census_rows(snapshot, states, run_id, exact_totals))
     validate_rows(rows, f"capture of run {run_id}")
-    # Marks are two maxima per capture, 0 for an empty table: never NULL, never repeated.
-    marks = [staged(_marks(snapshot, s.snap, run_id, s.code)) for s in states if s.code in marks_for]
     pending: list = []
     write_rows(store, rows, run_id, [s.code for s in states], pending=pending)
-    for m, code in zip(marks, [s.code for s in states if s.code in marks_for]):
-        store.write_marks(run_id, capture_stage(code), m, pending)
+    # Marks are two maxima per capture, 0 for an empty table: never NULL, never
+    # repeated. They are written straight to their new version: nothing of the
+    # capture is visible until the commit, so a failure here changes nothing.
+    for state in states:
+        if state.code in marks_for:
+            store.write_marks(run_id, capture_stage(state.code), _marks(snapshot, state.snap, run_id, state.code),
+                              pending)
     # Rows and marks of the capture become current in one commit.
     store.commit(pending)
 
