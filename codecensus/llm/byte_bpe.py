@@ -1,16 +1,16 @@
 """Byte-level BPE encoding of whole batches of words at once, and decoding.
 
-An inverted index lists, for every pair of neighbouring tokens that can merge,
-where it stands in all words. Merges are then applied in rank order, each at all
-its places together; only the two neighbours of a merged pair change in the index.
+An inverted index lists, for every merge, where its pair of tokens stands in all
+words. The merges are then applied in rank order, each at all its places; only
+the two neighbours of a merged pair change in the index.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,121 +18,135 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
 REMEMBERED = 500_000
+CHARACTERS_AT_ONCE = 1_000_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file: base64 and a number on each line."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
-
-
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """The token ids of each piece."""
-    tokens: list[bytes | None] = []
-    after: list[int] = []
-    before: list[int] = []
-    starts = []
-    for piece in pieces:
-        start = len(tokens)
-        starts.append(start)
-        tokens += [piece[i:i + 1] for i in range(len(piece))]
-        before += [-1, *range(start, len(tokens) - 1)] if piece else []
-        after += [*range(start + 1, len(tokens)), -1] if piece else []
-
-    places: dict[int, list[int]] = {}
-    for i, follower in enumerate(after):
-        if follower >= 0 and (rank := ranks.get(tokens[i] + tokens[follower])) is not None:
-            places.setdefault(rank, []).append(i)
-    waiting = list(places)
-    heapq.heapify(waiting)
-    while waiting:
-        rank = heapq.heappop(waiting)
-        todo = sorted(places.pop(rank, ()), reverse=True)
-        while todo:
-            i = todo.pop()
-            j = after[i]
-            if tokens[i] is None or j < 0 or ranks.get(merged := tokens[i] + tokens[j]) != rank:
-                continue  # an earlier merge took one of the two
-            tokens[i], tokens[j] = merged, None
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            least = rank
-            for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right >= 0 and (new := ranks.get(tokens[left] + tokens[right])) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heapq.heappush(waiting, new)
-                    places[new].append(left)
-                    least = min(least, new)
-            if least < rank and todo:  # the new pair merges before this rank goes on
-                places[rank] = todo
-                heapq.heappush(waiting, rank)
-                break
-
-    out = []
-    for start, piece in zip(starts, pieces, strict=True):
-        ids, i = [], start if piece else -1
-        while i >= 0:
-            ids.append(ranks[tokens[i]])
-            i = after[i]
-        out.append(ids)
-    return out
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
+class MergeTable:
+    """What each pair of tokens merges to. A token's id is its rank.
+
+    Pairs are keyed by `left * base + right`. Two more ids, which merge with
+    nothing, mark the borders of words and the places that merges have emptied.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.token_of = {rank: token for token, rank in ranks.items()}
+        self.size = max(self.token_of, default=-1) + 1
+        self.border, self.empty, self.base = self.size, self.size + 1, self.size + 2
+        self.byte_ids = [ranks[bytes([b])] for b in range(256)]
+        self.merges = {ranks[token[:cut]] * self.base + ranks[token[cut:]]: rank
+                       for token, rank in ranks.items() for cut in range(1, len(token))
+                       if token[:cut] in ranks and token[cut:] in ranks}
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word, packed as little-endian 32-bit numbers."""
+        base, border, empty, merge_of = self.base, self.border, self.empty, self.merges.get
+        tokens = [border]
+        for word in words:
+            tokens += map(self.byte_ids.__getitem__, word)
+            tokens.append(border)
+        before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
+
+        places: list[list[int]] = [[] for _ in range(self.size)]
+        for i, (left, right) in enumerate(zip(tokens, tokens[1:])):
+            if (merge := merge_of(left * base + right)) is not None:
+                places[merge].append(i)
+        rank = 0
+        while rank < self.size:
+            todo, places[rank], following = sorted(places[rank]), [], rank + 1
+            for done, i in enumerate(todo, 1):
+                j = after[i]
+                if merge_of(tokens[i] * base + tokens[j]) != rank:
+                    continue  # an earlier merge took one of the two
+                tokens[i], tokens[j] = rank, empty
+                after[i] = k = after[j]
+                before[k] = i
+                h = before[i]
+                if (merge := merge_of(tokens[h] * base + rank)) is not None:
+                    places[merge].append(h)
+                    following = min(following, merge)
+                if (merge := merge_of(rank * base + tokens[k])) is not None:
+                    places[merge].append(i)
+                    following = min(following, merge)
+                if following < rank:  # a new pair comes first; the rest of this rank waits
+                    places[rank] += todo[done:]
+                    break
+            rank = following
+
+        ids = np.array(tokens, "<u4")
+        ids = ids[ids != empty]
+        borders, packed = (4 * np.flatnonzero(ids == border)).tolist(), ids.tobytes()
+        return [packed[a + 4:b] for a, b in zip(borders, borders[1:])]
+
+
+@lru_cache(maxsize=2)
+def merge_table(content: bytes) -> MergeTable:
+    """The table of a rank file's content, made once in each worker process."""
+    return MergeTable(read_ranks(content))
 
 
 class ByteBpe:
-    """Encodes texts by a rank table and a split pattern, and decodes ids.
+    """Encodes texts by a rank file's content and a split pattern, and decodes ids.
 
     Each distinct piece of the split is encoded once and remembered, up to a
-    bounded number. Ids are kept as little-endian 32-bit numbers.
+    bounded number.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self.ranks = ranks
+    def __init__(self, ranks: bytes, pattern: str):
+        self.table = merge_table(ranks)
         self.pieces = regex.compile(pattern)
-        self.token_of = {rank: token for token, rank in ranks.items()}
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; null counts as empty."""
         split = [self.pieces.findall(text) if text else [] for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:  # start anew; memory stays bounded
-            self.known, new = {}, list(set().union(*split))
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
         for start in range(0, len(new), WORDS_AT_ONCE):
             part = new[start:start + WORDS_AT_ONCE]
-            found = replay_merges([piece.encode() for piece in part], self.ranks)
-            self.known.update((piece, np.array(ids, "<u4").tobytes()) for piece, ids in zip(part, found, strict=True))
+            self.known.update(zip(part, self.table.replay([piece.encode() for piece in part]), strict=True))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
-        return b"".join(map(self.token_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(map(self.table.token_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def batched(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str | None]]:
-    """Texts in lists of about so many characters, so that many new words are encoded together."""
+def in_parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """Lists of texts with about CHARACTERS_AT_ONCE characters, to encode many new words together in little memory."""
     part, size = [], 0
     for text in texts:
         part.append(text.as_py())
         size += len(part[-1] or "")
-        if size >= characters:
+        if size >= CHARACTERS_AT_ONCE:
             yield part
             part, size = [], 0
-    yield part
+    if part:
+        yield part
 
 
-def bpe_ids(ranks: bytes, pattern: str) -> Callable[[str], Column]:
-    """A column function: text to its token ids, packed as little-endian 32-bit numbers.
+def bpe_encoded(ranks: bytes, pattern: str) -> Callable[[str], Column]:
+    """A column function: text to struct(ids, decoded_sha256).
 
-    `ranks` is the content of a rank file. Null and empty texts have no ids.
+    `ids` are packed as little-endian 32-bit numbers; the digest is that of the
+    bytes decoded from them, to compare with the text's. `ranks` is the content
+    of a rank file. Null and empty texts have no ids.
     """
-    @F.arrow_udf("binary")
+    @F.arrow_udf("ids binary, decoded_sha256 string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(read_ranks(ranks), pattern)
-        for texts in batches:
-            yield pa.array([ids for part in batched(texts) for ids in bpe.encode(part)], pa.binary())
+        bpe = ByteBpe(ranks, pattern)
+        for part in (part for texts in batches for part in in_parts(texts)):
+            packed = bpe.encode(part)
+            digests = [hashlib.sha256(bpe.decode(ids)).hexdigest() for ids in packed]
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(digests, pa.string())],
+                                             ["ids", "decoded_sha256"])
 
     return encode
 
@@ -141,30 +155,8 @@ def bpe_text(ranks: bytes) -> Callable[[str], Column]:
     """A column function: packed token ids to the bytes they stand for; null stays null."""
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(read_ranks(ranks), "")
+        bpe = ByteBpe(ranks, "")
         for packed in batches:
             yield pa.array([None if ids.as_py() is None else bpe.decode(ids.as_py()) for ids in packed], pa.binary())
 
     return decode
-
-
-def bpe_round_trip(ranks: bytes, pattern: str) -> Callable[[str], Column]:
-    """A column function: text to struct(n_tokens, ids_sha256, decoded_sha256).
-
-    The digests are those of the packed ids and of the bytes decoded from them,
-    so neither has to leave the task.
-    """
-    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(read_ranks(ranks), pattern)
-        for texts in batches:
-            counts, ids_sums, text_sums = [], [], []
-            for ids in (ids for part in batched(texts) for ids in bpe.encode(part)):
-                counts.append(len(ids) // 4)
-                ids_sums.append(hashlib.sha256(ids).hexdigest())
-                text_sums.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
-            yield pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(ids_sums, pa.string()), pa.array(text_sums, pa.string())],
-                ["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return digest

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codecensus.llm import byte_bpe, decontamination, language_id, language_model, quality, simhash, toxicity
@@ -123,7 +123,14 @@ def count_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None
             .withColumn("over_limit", F.col("n_tokens") > 4096))
 
 
+def token_number(ids: str) -> Column:
+    """How many packed 32-bit ids there are."""
+    return F.shiftright(F.octet_length(ids), 2).cast("bigint")
+
+
 def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's number of byte-level BPE tokens, and digests of the ids and of the text decoded from them."""
-    digest = byte_bpe.bpe_round_trip(tokenizer_file(BPE_RANKS, tokenizers), BPE_PATTERN)
-    return table(spark, folder, "documents").select("doc_id", digest("text").alias("found")).select("doc_id", "found.*")
+    encoded = byte_bpe.bpe_encoded(tokenizer_file(BPE_RANKS, tokenizers), BPE_PATTERN)
+    return (table(spark, folder, "documents").select("doc_id", encoded("text").alias("found"))
+            .select("doc_id", token_number("found.ids").alias("n_tokens"),
+                    F.sha2("found.ids", 256).alias("ids_sha256"), "found.decoded_sha256"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import sentencepiece
@@ -33,11 +33,11 @@ class PieceCounter:
         self.border = len(self.processor.encode("\n"))
         self.counts: dict[str, int] = {}
 
-    def learn(self, tokens: set[str]) -> None:
+    def learn(self, tokens: Iterable[str]) -> None:
         """Count the pieces of pre-tokens not met before."""
-        new = list(tokens - self.counts.keys())
-        if len(self.counts) + len(new) > REMEMBERED:  # start anew; memory stays bounded
-            self.counts, new = {}, list(tokens)
+        if len(self.counts) > REMEMBERED:  # start anew; memory stays bounded
+            self.counts = {}
+        new = [token for token in tokens if token not in self.counts]
         encoded = self.processor.encode(["\n" + token for token in new], num_threads=1)
         self.counts.update(zip(new, (len(ids) - self.border for ids in encoded), strict=True))
 
@@ -46,7 +46,7 @@ class PieceCounter:
         if not text:
             return 0
         frequencies = Counter(PRE_TOKEN.findall(" " + text.replace(BLANK, " ")))
-        self.learn(frequencies.keys())
+        self.learn(frequencies)
         return sum(n * self.counts[token] for token, n in frequencies.items())
 
 

@@ -57,14 +57,14 @@ class FactorizationMachine:
         for i, row in enumerate(rows):
             x[i, np.isin(terms, row)] = 1
         rng = np.random.default_rng(7)
-        theta = np.concatenate([np.zeros((len(terms), 1)), rng.normal(0, 0.02, (len(terms), factors))], 1)
+        theta = np.column_stack([np.zeros(len(terms)), rng.normal(0, 0.02, (len(terms), factors))]).astype(np.float32)
         bias, mean, square = 0.0, np.zeros(theta.size + 1), np.zeros(theta.size + 1)
         share = np.where(labels == 1, 0.5 / max((labels == 1).sum(), 1), 0.5 / max((labels == 0).sum(), 1))
         for step in range(1, steps + 1 if len(rows) else 1):
             w, v = theta[:, 0], theta[:, 1:]
             sums = x @ v
             error = share * (1 / (1 + np.exp(-np.clip(bias + x @ w + 0.5 * (sums ** 2 - x @ v ** 2).sum(1), -30, 30)))
-                             - labels)
+                             - labels).astype(np.float32)
             pull = error @ x
             grad_v = x.T @ (error[:, None] * sums) - v * pull[:, None]
             grad = np.concatenate([[error.sum()], np.column_stack([pull, grad_v]).ravel() + penalty * theta.ravel()])
@@ -72,7 +72,7 @@ class FactorizationMachine:
             square = 0.99 * square + 0.01 * grad ** 2
             move = 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
             bias -= move[0]
-            theta = theta - move[1:].reshape(theta.shape)
+            theta = theta - move[1:].reshape(theta.shape).astype(np.float32)
         return cls(terms, float(bias), theta[:, 0], theta[:, 1:])
 
     def score(self, row: np.ndarray) -> float:

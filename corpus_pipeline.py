@@ -48,11 +48,11 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, n_tokens, token_ids, intact): packed 32-bit ids, and whether they decode to the text."""
-    ranks = jobs.tokenizer_file(jobs.BPE_RANKS, None)
-    encoded = docs.select("doc_id", "text", byte_bpe.bpe_ids(ranks, jobs.BPE_PATTERN)("text").alias("token_ids"))
-    intact = byte_bpe.bpe_text(ranks)("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
-                          intact.alias("intact"))
+    encoded = byte_bpe.bpe_encoded(jobs.tokenizer_file(jobs.BPE_RANKS, None), jobs.BPE_PATTERN)
+    intact = F.col("found.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
+    return (docs.select("doc_id", "text", encoded("text").alias("found"))
+            .select("doc_id", jobs.token_number("found.ids").alias("n_tokens"),
+                    F.col("found.ids").alias("token_ids"), intact.alias("intact")))
 
 
 STAGES = [

@@ -7,7 +7,7 @@ import tiktoken
 from tests.conftest import source
 
 from codecensus.llm import jobs
-from codecensus.llm.byte_bpe import ByteBpe, bpe_ids, bpe_text, read_ranks
+from codecensus.llm.byte_bpe import ByteBpe, bpe_encoded, bpe_text, read_ranks
 from codecensus.llm.token_counts import PieceCounter, token_count
 
 RANKS = jobs.tokenizer_file(jobs.BPE_RANKS, None)
@@ -36,7 +36,7 @@ def test_pieces_like_the_library(spark):
 
 def test_byte_tokens_like_the_library(spark):
     library = tiktoken.Encoding("test", pat_str=jobs.BPE_PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
-    bpe = ByteBpe(read_ranks(RANKS), jobs.BPE_PATTERN)
+    bpe = ByteBpe(RANKS, jobs.BPE_PATTERN)
     texts = list(odd_texts())
     packed = bpe.encode(texts)
     assert [t for t, ids in zip(texts, packed) if np.frombuffer(ids, "<u4").tolist() != library.encode_ordinary(t)] == []
@@ -51,8 +51,8 @@ def test_byte_tokens_like_the_library(spark):
 def test_odd_rows(odd_documents, no_documents):
     library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
     encoded = odd_documents.select("text", token_count(MODEL)("text").alias("n"),
-                                   bpe_ids(RANKS, jobs.BPE_PATTERN)("text").alias("ids"))
-    for r in encoded.select("text", "n", bpe_text(RANKS)("ids").alias("decoded")).collect():
+                                   bpe_encoded(RANKS, jobs.BPE_PATTERN)("text").alias("found"))
+    for r in encoded.select("text", "n", bpe_text(RANKS)("found.ids").alias("decoded")).collect():
         assert r["n"] == len(library.encode(r["text"] or ""))
         assert bytes(r["decoded"]) == (r["text"] or "").encode()
-    assert no_documents.select(token_count(MODEL)("text"), bpe_ids(RANKS, jobs.BPE_PATTERN)("text")).count() == 0
+    assert no_documents.select(token_count(MODEL)("text"), bpe_encoded(RANKS, jobs.BPE_PATTERN)("text")).count() == 0
