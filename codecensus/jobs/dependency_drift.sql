@@ -1,36 +1,36 @@
--- Dependency edges present in only one of snapshot 0 and snapshot 1.
-WITH sigs AS (
-  SELECT snap, idkey, CASE WHEN pos = 0 THEN idshortnam ELSE substr(idshortnam, pos + 1) END AS args
-  FROM (SELECT DISTINCT o.snap, o.idkey, o.idshortnam, strpos(o.idshortnam, '(') AS pos
-        FROM objects o
-        WHERE o.objtyp = 102 AND o.idshortnam IS NOT NULL
-          AND EXISTS (SELECT 1 FROM code_keys k WHERE k.snap = o.snap AND k.idkey = o.idkey)) m
-  WHERE length(CASE WHEN pos = 0 THEN idshortnam ELSE substr(idshortnam, pos) END) > 2
-    AND strpos(CASE WHEN pos = 0 THEN idshortnam ELSE substr(idshortnam, pos) END, '99?') = 0),
-kept AS (
-  SELECT * FROM (
-    SELECT snap, idkey, unnest(string_split(substr(args, 1, length(args) - 1), ',')) AS arg
-    FROM sigs WHERE length(args) > 1) t
-  WHERE strpos(arg, '.') = 0
-    AND arg NOT IN ('boolean', 'int', 'int[]', 'long', 'float', 'string', 'byte', 'byte[]',
-                    'short', 'double', 'char', 'char[]')),
-projects AS (
-  SELECT DISTINCT o.snap, o.idpro, k.keynam AS pronam
-  FROM objpro o JOIN sigs s ON s.snap = o.snap AND s.idkey = o.idobj
-  JOIN code_keys k ON k.snap = o.snap AND k.idkey = o.idpro
-  WHERE o.prop = 0),
-edges AS (
-  SELECT DISTINCT p.snap, p.idpro, p.pronam, d.idpro AS idprodep, q.keynam AS prodepnam
-  FROM projects p
-  JOIN objpro op ON op.snap = p.snap AND op.prop = 0 AND op.idpro = p.idpro
-  JOIN kept a ON a.snap = p.snap AND a.idkey = op.idobj
-  JOIN code_keys c ON c.snap = p.snap AND c.objtyp = 100 AND c.keynam = a.arg
-  JOIN objpro d ON d.snap = p.snap AND d.prop = 0 AND d.idobj = c.idkey
-  JOIN code_keys q ON q.snap = p.snap AND q.idkey = d.idpro),
-before AS (SELECT * FROM edges WHERE snap = 0),
-after AS (SELECT * FROM edges WHERE snap = 1)
-SELECT a.idpro, a.idprodep, 'added' AS change, a.pronam, a.prodepnam
-FROM after a WHERE NOT EXISTS (SELECT 1 FROM before b WHERE b.idpro = a.idpro AND b.idprodep = a.idprodep)
-UNION ALL
-SELECT b.idpro, b.idprodep, 'removed', b.pronam, b.prodepnam
-FROM before b WHERE NOT EXISTS (SELECT 1 FROM after a WHERE a.idpro = b.idpro AND a.idprodep = b.idprodep)
+-- Project dependencies that only one of the two snapshots has.
+--
+-- needed: the class names that methods of a project take as arguments.
+-- offered: the names of the classes that a project owns.
+WITH methods AS (
+  SELECT snap, idkey, substr(idshortnam, greatest(strpos(idshortnam, '('), 1)) AS list,
+         substr(idshortnam, strpos(idshortnam, '(') + 1) AS arguments
+  FROM objects SEMI JOIN code_keys USING (snap, idkey)
+  WHERE objtyp = 102 AND idshortnam IS NOT NULL),
+arguments AS (
+  SELECT snap, idkey, unnest(string_split(left(arguments, -1), ',')) AS name
+  FROM methods
+  WHERE length(list) > 2 AND NOT contains(list, '99?') AND length(arguments) > 1),
+owners AS (SELECT DISTINCT snap, idobj AS idkey, idpro FROM objpro WHERE prop = 0),
+needed AS (
+  SELECT DISTINCT snap, idpro, name
+  FROM owners JOIN arguments USING (snap, idkey)
+  WHERE NOT contains(name, '.')
+    AND name NOT IN ('boolean', 'int', 'int[]', 'long', 'float', 'string', 'byte', 'byte[]',
+                     'short', 'double', 'char', 'char[]')),
+offered AS (
+  SELECT DISTINCT snap, idpro AS idprodep, keynam AS name
+  FROM owners JOIN code_keys USING (snap, idkey)
+  WHERE objtyp = 100),
+edges AS (SELECT DISTINCT snap, idpro, idprodep FROM needed JOIN offered USING (snap, name)),
+names AS (SELECT snap, idkey, keynam FROM code_keys),
+named AS (
+  SELECT edges.*, one.keynam AS pronam, other.keynam AS prodepnam
+  FROM edges
+  JOIN names one ON (one.snap, one.idkey) = (edges.snap, edges.idpro)
+  JOIN names other ON (other.snap, other.idkey) = (edges.snap, edges.idprodep))
+SELECT idpro, idprodep, if(min(snap) = 1, 'added', 'removed') AS change,
+       any_value(pronam) AS pronam, any_value(prodepnam) AS prodepnam
+FROM named
+GROUP BY idpro, idprodep
+HAVING count(*) = 1

@@ -116,22 +116,19 @@ def next_run(spark: SparkSession, source: str) -> DataFrame:
     return runs.next_run(runs.empty_ledger(spark), load_snapshot(spark, source, 0), 0)
 
 
-def _ledger_after_before(spark: SparkSession, source: str, store: str | None) -> DataFrame:
-    history = _store(spark, store)
-    plan.before(spark, load_snapshot(spark, source, 0), history, snap=0)
-    return history.runs()
+def _first_run(spark: SparkSession, source: str) -> DataFrame:
+    """The ledger of a new store once snapshot 0's run is opened."""
+    return runs.next_run(runs.empty_ledger(spark), load_snapshot(spark, source, 0), 0)
 
 
-def latest_run(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def latest_run(spark: SparkSession, source: str) -> DataFrame:
     """The run an after capture of snapshot 1 belongs to, by version prefix."""
-    ledger = _ledger_after_before(spark, source, store)
-    return runs.latest_run(ledger, load_snapshot(spark, source, 1), 1)
+    return runs.latest_run(_first_run(spark, source), load_snapshot(spark, source, 1), 1)
 
 
-def latest_run_exact_version(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def latest_run_exact_version(spark: SparkSession, source: str) -> DataFrame:
     """As latest_run, matching the tag's version exactly."""
-    ledger = _ledger_after_before(spark, source, store)
-    return runs.latest_run(ledger, load_snapshot(spark, source, 1), 1, exact_version=True)
+    return runs.latest_run(_first_run(spark, source), load_snapshot(spark, source, 1), 1, exact_version=True)
 
 
 def run_marks(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:

@@ -91,12 +91,12 @@ def numeric_property_wide(snapshot: Snapshot, states: list[State], exact_totals:
             stored = F.when(beyond_64 | (raw < INT32_MIN) | (raw > INT32_MAX), F.lit(0).cast("bigint")) \
                 .otherwise(raw)
         stored = F.when(nn == 0, F.lit(None).cast("bigint")).otherwise(stored)
-        if strict:
-            stored = F.when((count > 0) & (nn == 0), F.raise_error(F.concat(
+        if strict:  # as a filter, the check runs even if no total is read
+            wide = wide.where(F.when((count > 0) & (nn == 0), F.raise_error(F.concat(
                 F.lit("numeric property group has only NULL values: object type "),
                 F.col("object_type").cast("string"), F.lit(", kind ("),
                 F.col("prop_type").cast("string"), F.lit(","),
-                F.col("prop_sub_type").cast("string"), F.lit(")")))).otherwise(stored)
+                F.col("prop_sub_type").cast("string"), F.lit(")"))).cast("boolean")).otherwise(True))
         cols += [count.alias(value(i)), stored.cast("bigint").alias(total(i)), nn.alias(nonnull(i))]
     return wide.select(*cols)
 

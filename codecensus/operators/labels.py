@@ -41,8 +41,11 @@ def _code_text(cols: list[str]) -> Column:
     return F.concat(F.lit("("), *parts, F.lit(")"))
 
 
-def _fail_if(cond: Column, message: str, codes: list[str], value: Column) -> Column:
-    return F.when(cond, F.raise_error(F.concat(F.lit(message + " "), _code_text(codes)))).otherwise(value)
+def _fail_where(rows: DataFrame, cond: Column, message: str, codes: list[str]) -> DataFrame:
+    """`rows`, failing the job if `cond` holds for any. As a filter, the check
+    runs whichever columns are read later."""
+    return rows.where(F.when(cond, F.raise_error(F.concat(F.lit(message + " "), _code_text(codes))).cast("boolean"))
+                      .otherwise(True))
 
 
 def label_types(df: DataFrame, snapshot: Snapshot, code: str, name: str,
@@ -56,8 +59,7 @@ def label_types(df: DataFrame, snapshot: Snapshot, code: str, name: str,
     joined = df.join(lookup, df[code] == lookup[f"{tag}_objtyp"], "inner")
     label, lang, n = F.col(f"{tag}_objtypstr"), F.col(f"{tag}_lngstr"), F.col(f"{tag}_n")
     if strict:
-        label = _fail_if(n > 1, "object type has more than one label row:", [code], label)
-        lang = _fail_if(n > 1, "object type has more than one label row:", [code], lang)
+        joined = _fail_where(joined, n > 1, "object type has more than one label row:", [code])
     out = [F.col(c) for c in df.columns] + [label.alias(name)]
     if language:
         out.append(lang.alias(language))
@@ -74,7 +76,8 @@ def label_properties(df: DataFrame, snapshot: Snapshot, strict: bool = True) ->
                      & (df["prop_sub_type"] == lookup[f"{tag}_infsubtyp"]), "inner")
     label, n = F.col(f"{tag}_dsc"), F.col(f"{tag}_n")
     if strict:
-        label = _fail_if(n > 1, "property kind has more than one label row:", ["prop_type", "prop_sub_type"], label)
+        joined = _fail_where(joined, n > 1, "property kind has more than one label row:",
+                             ["prop_type", "prop_sub_type"])
     out = [F.col(c) for c in df.columns] + [label.alias("prop_type_str")]
     if not strict:
         out.append(n.alias("n_prop_type_str"))
@@ -97,8 +100,8 @@ def label_link_kinds(df: DataFrame, snapshot: Snapshot, strict: bool = True) ->
     kind = ["link_type_lo", "link_type_hi"]
     out = [F.col(c) for c in df.columns]
     if strict:
-        label = _fail_if(found == 0, "link kind has no label row:", kind,
-                         _fail_if(found > 1, "link kind has more than one label row:", kind, label))
+        joined = _fail_where(joined, found == 0, "link kind has no label row:", kind)
+        joined = _fail_where(joined, found > 1, "link kind has more than one label row:", kind)
         return joined.select(*out, label.alias("link_type_str"))
     return joined.select(*out, label.alias("link_type_str"), found.alias("n_link_type_str"))
 

@@ -29,7 +29,7 @@ from codecensus.operators.scope import State, flagged_scope
 from codecensus.plans import runs
 from codecensus.session import scratch_path
 from codecensus.sources import schemas
-from codecensus.sources.history import HistoryStore, InvalidRows, capture_stage, require_valid, stage_of
+from codecensus.sources.history import HistoryStore, InvalidRows, require_valid, stage_of
 from codecensus.sources.model import Snapshot
 
 
@@ -108,15 +108,10 @@ def validate_rows(rows: DataFrame, what: str) -> None:
         raise InvalidRows(f"{what}: " + ", ".join(problems))
 
 
-def write_rows(store: HistoryStore, rows: DataFrame, run_id: int, codes: list[str],
-               stage=capture_stage, pending: list | None = None) -> None:
-    """Replace the stages holding `codes` with the staged rows, one job per stage.
-    Captures use their own stage per code; difference rows pass `stage_of`."""
-    by_stage: dict[str, list[str]] = {}
+def write_rows(store: HistoryStore, rows: DataFrame, run_id: int, codes: list[str], pending: list) -> None:
+    """Replace the run's rows of each of `codes` with the staged rows of that code."""
     for code in codes:
-        by_stage.setdefault(stage(code), []).append(code)
-    for stage, stage_codes in by_stage.items():
-        store.write_stage(run_id, stage, rows.where(F.col("type").isin(*stage_codes)), pending)
+        store.write_stage(run_id, stage_of(code), rows.where(F.col("type") == code), pending)
 
 
 def _marks(snapshot: Snapshot, snap: int, run_id: int, code: str) -> DataFrame:
@@ -127,31 +122,24 @@ def _marks(snapshot: Snapshot, snap: int, run_id: int, code: str) -> DataFrame:
 def read_run(store: HistoryStore, run_id: int, codes=None, families=schemas.FAMILIES,
              columns=schemas.CAPTURE_SCHEMA) -> DataFrame:
     """Stored rows of a run across census families, in the union layout (no labels)."""
-    parts = []
-    for family in families:
-        if codes is None:
-            rows = store.history(family).where(F.col("id") == F.lit(int(run_id)))
-        else:
-            rows = store.rows(family, run_id, codes)
-        parts.append(_conform(rows, family.name, run_id, columns))
-    return _union(parts)
+    names = [family.name for family in families]
+    return store.run_rows(run_id, codes).where(F.col("census").isin(*names)).select(
+        *[F.col(f.name).cast(f.dataType) for f in columns.fields])
 
 
 def _capture_states(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id: int,
-                    states: list[State], marks_for: list[str], exact_totals: bool) -> None:
+                    states: list[State], marks_for: list[str], exact_totals: bool, pending: list) -> DataFrame:
+    """Write the states' censuses and marks, and return the rows; the caller commits `pending`."""
     rows = staged(census_rows(snapshot, states, run_id, exact_totals))
     validate_rows(rows, f"capture of run {run_id}")
-    pending: list = []
-    write_rows(store, rows, run_id, [s.code for s in states], pending=pending)
+    write_rows(store, rows, run_id, [s.code for s in states], pending)
     # Marks are two maxima per capture, 0 for an empty table: never NULL, never
     # repeated. They are written straight to their new version: nothing of the
     # capture is visible until the commit, so a failure here changes nothing.
     for state in states:
         if state.code in marks_for:
-            store.write_marks(run_id, capture_stage(state.code), _marks(snapshot, state.snap, run_id, state.code),
-                              pending)
-    # Rows and marks of the capture become current in one commit.
-    store.commit(pending)
+            store.write_marks(run_id, stage_of(state.code), _marks(snapshot, state.snap, run_id, state.code), pending)
+    return rows
 
 
 def retained_state(store: HistoryStore, run_id: int, snap: int) -> State:
@@ -174,10 +162,10 @@ def capture(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id
     else:
         states = [State(code, snap)]
         marks_for = [code]
-    _capture_states(spark, snapshot, store, run_id, states, marks_for, exact_totals)
-    parts = [_conform(store.stage_rows(family, run_id, capture_stage(code)).where(F.col("type") == code),
-                      family.name, run_id, schemas.CAPTURE_SCHEMA) for family in schemas.FAMILIES]
-    return _union(parts)
+    pending: list = []
+    _capture_states(spark, snapshot, store, run_id, states, marks_for, exact_totals, pending)
+    store.commit(pending)
+    return read_run(store, run_id, [code])
 
 
 def before(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: int = 0,
@@ -187,7 +175,9 @@ def before(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: i
     if run is None or run["tag"] is None:
         raise ValueError("no base version: the run tag would be NULL")
     run_id = int(run["id"])
-    _capture_states(spark, snapshot, store, run_id, [State(BEFORE, snap)], [BEFORE], exact_totals)
+    pending: list = []
+    _capture_states(spark, snapshot, store, run_id, [State(BEFORE, snap)], [BEFORE], exact_totals, pending)
+    store.commit(pending)
     store.append_run(run_id, run["tag"])
     return run_id
 
@@ -199,27 +189,41 @@ def compare(spark: SparkSession, store: HistoryStore, run_id: int, removed_links
     Links get no 'D' rows unless `removed_links`; dynamic links are compared
     only with `diff_dynamic_links`. Returns the stored difference rows.
     """
+    pending: list = []
+    censuses = store.run_rows(run_id, [BEFORE, AFTER, RETAINED])
+    _write_differences(store, run_id, censuses, removed_links, diff_dynamic_links, pending)
+    store.commit(pending)
+    return read_run(store, run_id, list(DIFFERENCE_CODES))
+
+
+def _write_differences(store: HistoryStore, run_id: int, censuses: DataFrame, removed_links: bool,
+                       diff_dynamic_links: bool, pending: list) -> None:
+    """Write the differences between a run's censuses; the caller commits `pending`."""
     parts = []
     for family in schemas.FAMILIES:
         if family is schemas.DYNAMIC_LINK and not diff_dynamic_links:
             continue
         include_removed = removed_links if family is schemas.LINK else True
-        stored = store.rows(family, run_id, [BEFORE, AFTER, RETAINED])
+        stored = censuses.where(F.col("census") == family.name).select("id", "type", *family.columns)
         diffs = comparing.stored_differences(stored, family, include_removed)
         parts.append(_conform(diffs, family.name, run_id))
     rows = staged(_union(parts))
     validate_rows(rows, f"differences of run {run_id}")
-    pending: list = []
-    write_rows(store, rows, run_id, list(DIFFERENCE_CODES), stage=stage_of, pending=pending)
-    store.commit(pending)
-    return read_run(store, run_id, list(DIFFERENCE_CODES))
+    write_rows(store, rows, run_id, list(DIFFERENCE_CODES), pending)
 
 
 def capture_after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id: int,
                   snap: int = 1, exact_totals: bool = False) -> None:
     """Replace run `run_id`'s 'A' and 'M' censuses (and 'A' marks) in one pass over `snap`."""
+    pending: list = []
+    _capture_after(spark, snapshot, store, run_id, snap, exact_totals, pending)
+    store.commit(pending)
+
+
+def _capture_after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id: int, snap: int,
+                   exact_totals: bool, pending: list) -> DataFrame:
     states = [State(AFTER, snap), retained_state(store, run_id, snap)]
-    _capture_states(spark, snapshot, store, run_id, states, [AFTER], exact_totals)
+    return _capture_states(spark, snapshot, store, run_id, states, [AFTER], exact_totals, pending)
 
 
 def after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: int = 1,
@@ -235,8 +239,13 @@ def after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: in
         run_id = int(runs.latest_run(store.runs(), snapshot, snap, exact_version).first()["id"])
     if not run_id:
         return None
-    capture_after(spark, snapshot, store, run_id, snap, exact_totals)
-    compare(spark, store, run_id, removed_links, diff_dynamic_links)
+    # The censuses and their differences become current in one commit: a step that
+    # dies before it leaves the run as it was.
+    pending: list = []
+    captured = _capture_after(spark, snapshot, store, run_id, snap, exact_totals, pending)
+    censuses = store.run_rows(run_id, [BEFORE]).drop("stage").unionByName(captured)
+    _write_differences(store, run_id, censuses, removed_links, diff_dynamic_links, pending)
+    store.commit(pending)
     return run_id
 
 
@@ -246,7 +255,7 @@ def append_census(store: HistoryStore, family, rows: DataFrame, run_id: int, cod
     Rows of other runs and codes are untouched. A NULL anywhere, or a key that
     (run_id, code) already holds, fails the write with nothing written.
     """
-    stage = capture_stage(code)
+    stage = stage_of(code)
     new = rows.select(F.lit(int(run_id)).cast("int").alias("id"), F.lit(code).alias("type"), *family.columns)
     combined = staged(_conform(store.stage_rows(family, run_id, stage).unionByName(new), family.name, run_id))
     key = None if family is schemas.DYNAMIC_LINK else ["type", *family.key]
@@ -257,8 +266,12 @@ def append_census(store: HistoryStore, family, rows: DataFrame, run_id: int, cod
 
 def replace_stage(store: HistoryStore, family, run_id: int, codes, rows: DataFrame) -> DataFrame:
     """Make run `run_id`'s rows of the type codes `codes` exactly `rows` (which hold
-    `type` and the family's columns); all other rows stay. Returns the run's rows."""
+    `type` and the family's columns); all other rows stay. Rows of any other type
+    code fail the write with nothing written. Returns the run's rows."""
     codes = list(codes)
+    strays = rows.where(F.col("type").isNull() | ~F.col("type").isin(*codes)).select("type").first()
+    if strays:
+        raise InvalidRows(f"replace in {family.table}: a row of type {strays['type']} is not in {codes}")
     parts = []
     for stage in sorted({stage_of(c) for c in codes}):
         mine = [c for c in codes if stage_of(c) == stage]
@@ -269,6 +282,8 @@ def replace_stage(store: HistoryStore, family, run_id: int, codes, rows: DataFra
     key = None if family is schemas.DYNAMIC_LINK else ["type", *family.key]
     for stage, combined in parts:
         require_valid(combined, ["id", "type", *family.columns], key, f"replace in {family.table}")
+    pending: list = []
     for stage, combined in parts:
-        store.write_family(family, run_id, stage, combined)
+        store.write_family(family, run_id, stage, combined, pending)
+    store.commit(pending)
     return store.history(family).where(F.col("id") == F.lit(int(run_id)))

@@ -29,19 +29,20 @@ def table_path(source: str, table: str) -> str:
     return f"{source.rstrip('/')}/{table}.parquet"
 
 
-# Paths whose schema was already checked by this process.
-_CHECKED: set = set()
-
-
 def check_schema(spark: SparkSession, source: str, table: str) -> None:
-    """Raise SchemaMismatch unless the file has exactly the table's columns and types.
+    """Raise SchemaMismatch unless every file has exactly the table's columns and types.
 
-    Only the file footer is read; a path that passed is not checked again.
+    Only file footers are read, on every load, since a file may have been replaced.
     """
-    if table_path(source, table) in _CHECKED:
-        return
+    path = table_path(source, table)
+    files = spark.read.parquet(path).inputFiles()
+    for file in files if len(files) > 1 else [path]:
+        _check_columns(spark, file, table)
+
+
+def _check_columns(spark: SparkSession, path: str, table: str) -> None:
     expected = {f.name: f.dataType for f in schemas.INPUTS[table].fields}
-    found = {f.name: f.dataType for f in spark.read.parquet(table_path(source, table)).schema.fields}
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     # Parquet timestamps may be stored with or without a zone; both read as instants.
     problems = []
     for name, kind in expected.items():
@@ -53,7 +54,6 @@ def check_schema(spark: SparkSession, source: str, table: str) -> None:
     problems += [f"unexpected column {name}" for name in found if name not in expected]
     if problems:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
-    _CHECKED.add(table_path(source, table))
 
 
 def read_table(spark: SparkSession, source: str, table: str, validate: bool = True) -> DataFrame:

@@ -47,15 +47,14 @@ class CommitLog:
     """The committed versions of the leaves under one root, kept at `<root>/commit_log`.
 
     Leaves are named by their path relative to the root. The log holds one row
-    per committed write; the writer keeps the newest version of each leaf in
-    memory after its first read, so lookups cost no Spark job.
+    per committed write, and is read afresh for every lookup, so that each store
+    object sees what others have committed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path = f"{self.root}/commit_log"
-        self._latest: dict[str, str] | None = None
 
     def table(self) -> DataFrame:
         """Every commit row (leaf, version)."""
@@ -72,9 +71,7 @@ class CommitLog:
 
     def latest(self) -> dict[str, str]:
         """Leaf name to its newest committed version (one entry per leaf written)."""
-        if self._latest is None:
-            self._latest = {r["leaf"]: r[VERSION_COLUMN] for r in self.newest().collect()}
-        return self._latest
+        return {r["leaf"]: r[VERSION_COLUMN] for r in self.newest().collect()}
 
     def commit(self, entries: list[tuple[str, str]]) -> None:
         """Record finished writes (leaf, version) as current, all in one log file,
@@ -82,9 +79,6 @@ class CommitLog:
         if not entries:
             return
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        if self._latest is not None:
-            for leaf, version in entries:
-                self._latest[leaf] = max(version, self._latest.get(leaf, version))
 
     def stage(self, leaf: str, rows: DataFrame, partition_by: list[str] | None = None) -> tuple[str, str]:
         """Write `rows` as a new, not yet committed version of `leaf`; returns (leaf, version)."""

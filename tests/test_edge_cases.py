@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from codecensus.jobs import censuses, history as history_jobs
 from codecensus.plans import capture, checks, reports, runs
 from codecensus.sources import schemas
-from codecensus.sources.history import HistoryStore, InvalidRows
+from codecensus.sources.history import HistoryStore, InvalidRows, stage_of
 from codecensus.sources.model import load_snapshot
 from tests import fixtures
 
@@ -194,7 +194,7 @@ def test_interrupted_after_step_is_repaired_by_a_rerun(spark, tmp_path):
     stale = spark.createDataFrame([("A", 999, 5, "Stale", "None")], "type string, object_type int, "
                                   "value bigint, object_type_str string, language string")
     store.write_family(schemas.OBJECT, 1, "after", stale)
-    store.write_family(schemas.OBJECT, 1, "diff", stale.withColumn("type", F.lit("x")))
+    store.write_family(schemas.OBJECT, 1, stage_of("x"), stale.withColumn("type", F.lit("x")))
     capture.after(spark, load_snapshot(spark, src, 1), store)
     assert sorted(tuple(r) for r in capture.read_run(store, 1).collect()) == clean
     assert store.marks(1).count() == 4

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from codecensus.plans import capture
 from codecensus.plans.dependencies import read_dependency_table, refresh_dependencies
 from codecensus.sources import schemas
-from codecensus.sources.history import HistoryStore
+from codecensus.sources.history import HistoryStore, stage_of
 from codecensus.sources.model import load_snapshot
 from codecensus.sources.versions import CommitLog, new_version, version_folder
 from tests import fixtures
@@ -83,7 +83,7 @@ def test_rerunning_after_keeps_every_version(spark, tmp_path):
     once = sorted(map(tuple, capture.read_run(store, run_id).collect()))
     capture.after(spark, load_snapshot(spark, src, 1), store, snap=1)
     assert sorted(map(tuple, capture.read_run(store, run_id).collect())) == once
-    diff = tmp_path / "history" / "census_history" / f"id={run_id}" / "stage=diff"
+    diff = tmp_path / "history" / "census_history" / f"id={run_id}" / f"stage={stage_of('X')}"
     assert len(_versions(diff)) == 2
 
 
