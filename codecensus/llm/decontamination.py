@@ -162,4 +162,5 @@ def without_benchmark(docs: DataFrame, items: DataFrame, text: str = "text", **o
     digest = F.sha2(text, 256)
     found = benchmark_overlap(docs, items, {"digest": digest}, text, **options)
     tainted = written(found.where("n_hit > 0").select("digest").distinct(), "tainted")
-    return docs.join(tainted, digest == tainted["digest"], "left_anti")
+    # The number of rows to drop grows with the input, so they are never broadcast.
+    return docs.join(tainted.hint("merge"), digest == tainted["digest"], "left_anti")

@@ -134,7 +134,8 @@ def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc
     apart from others by key: they take no part and stay.
     """
     found = written(near_duplicates(docs, text, key, shingle_words, max_distance).select(key, "component"), "groups")
-    kept = docs.join(found.where(F.col(key) != F.col("component")).select(key), key, "left_anti")
+    # The number of rows to drop grows with the input, so they are never broadcast.
+    kept = docs.join(found.where(F.col(key) != F.col("component")).select(key).hint("merge"), key, "left_anti")
     repeated = found.groupBy(key).count().where("count > 1").select(key)
     if not repeated.isEmpty():
         once = kept.join(repeated, key, "left_anti")
