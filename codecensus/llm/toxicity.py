@@ -61,13 +61,15 @@ class FactorizationMachine:
         bias, mean, square = 0.0, np.zeros(theta.size + 1), np.zeros(theta.size + 1)
         share = np.where(labels == 1, 0.5 / max((labels == 1).sum(), 1), 0.5 / max((labels == 0).sum(), 1))
         for step in range(1, steps + 1 if len(rows) else 1):
-            w, v = theta[:, 0], theta[:, 1:]
-            sums = x @ v
-            error = share * (1 / (1 + np.exp(-np.clip(bias + x @ w + 0.5 * (sums ** 2 - x @ v ** 2).sum(1), -30, 30)))
-                             - labels).astype(np.float32)
-            pull = error @ x
-            grad_v = x.T @ (error[:, None] * sums) - v * pull[:, None]
-            grad = np.concatenate([[error.sum()], np.column_stack([pull, grad_v]).ravel() + penalty * theta.ravel()])
+            v = theta[:, 1:]
+            # A term's own square is no pair; taking it off its weight leaves one product with x.
+            found = x @ np.column_stack([theta[:, 0] - 0.5 * (v ** 2).sum(1), v])
+            sums = found[:, 1:]
+            margin = bias + found[:, 0] + 0.5 * (sums ** 2).sum(1)
+            error = (share * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels)).astype(np.float32)
+            pull = x.T @ np.column_stack([error, error[:, None] * sums])
+            pull[:, 1:] -= v * pull[:, :1]
+            grad = np.concatenate([[error.sum()], (pull + penalty * theta).ravel()])
             mean = 0.9 * mean + 0.1 * grad
             square = 0.99 * square + 0.01 * grad ** 2
             move = 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
