@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTS = 64
+
 
 def fold(key: str, folds: int):
     """The fold of a row: crc32 of its key as text, modulo `folds`."""
@@ -16,12 +18,15 @@ def labelled_sample(labels: DataFrame, key: str, label: str, per_label: int) ->
 
     Rows are taken in the order of their key's hash, so the sample is the same
     on every run and does not depend on how the table is stored. Rows with a
-    null key or label are left out. Spark limits each group before it shuffles.
+    null key or label are left out. Each label is first limited within `PARTS`
+    parts, so that the task that joins these never meets a whole label.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    rows = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
-    return (rows.withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= per_label).drop("place"))
+    rows = (labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
+            .withColumn("part", F.pmod(F.xxhash64("key"), F.lit(PARTS))))
+    for group in (("label", "part"), ("label",)):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("key"), "key")
+        rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    return rows.select("key", "label")
 
 
 def sampled_texts(docs: DataFrame, sample: DataFrame, key: str, text: str) -> DataFrame:
