@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codecensus.operators import churn, impact
 from codecensus.plans import reports
 from codecensus.sources import schemas
 from codecensus.sources.model import load_snapshot
@@ -50,3 +51,13 @@ def removed_link_groups(spark: SparkSession, source: str) -> DataFrame:
 def dynamic_link_differences(spark: SparkSession, source: str) -> DataFrame:
     """Dynamic-link groups compared like the others, equal visible keys summed first."""
     return reports.family_differences(_both(spark, source), schemas.DYNAMIC_LINK)
+
+
+def upgrade_churn_report(spark: SparkSession, source: str) -> DataFrame:
+    """How many members each census group gained and lost, even if its count stayed the same."""
+    return churn.census_churn(_both(spark, source))
+
+
+def upgrade_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Objects that depend on a removed or retyped object, with their distance from it."""
+    return impact.upgrade_impact(_both(spark, source))

@@ -152,3 +152,49 @@ def census_history_summary(spark: SparkSession, source: str, store: str | None =
               .withColumn("stage", stage_column(F.col("type"))))
     return (counts.join(history.stage_versions(), ["id", "stage"], "left")
             .select("id", "census", "type", "stage", "rows", "versions"))
+
+
+def upgrade_exact_totals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """A whole upgrade comparison with exact totals. The run also refuses an after
+    step that would limit totals to 32 bits, and stays as it was."""
+    history = _store(spark, store)
+    run_id = plan.before(spark, load_snapshot(spark, source, 0), history, snap=0, exact_totals=True)
+    after = load_snapshot(spark, source, 1)
+    try:
+        plan.after(spark, after, history, snap=1, run_id=run_id)
+    except plan.TotalsMismatch:
+        plan.after(spark, after, history, snap=1, run_id=run_id, exact_totals=True)
+        return plan.read_run(history, run_id)
+    raise RuntimeError(f"run {run_id} accepted an after step of another totals mode")
+
+
+class Interrupted(RuntimeError):
+    """An after step was stopped before its commit."""
+
+
+def _interrupt() -> None:
+    raise Interrupted("stopped before the commit")
+
+
+def interrupted_after_capture(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """What a run holds after a complete upgrade step on snapshot 0 and one on
+    snapshot 1 that is stopped when its rows are written but not committed:
+    nothing of snapshot 1."""
+    history = _store(spark, store)
+    start = load_snapshot(spark, source, 0)
+    run_id = plan.before(spark, start, history, snap=0)
+    plan.after(spark, start, history, snap=0, run_id=run_id)
+    try:
+        plan.after(spark, load_snapshot(spark, source, 1), history, snap=1, run_id=run_id, before_commit=_interrupt)
+    except Interrupted:
+        return plan.read_runs_and_marks(HistoryStore(spark, history.root), [run_id])
+    raise RuntimeError(f"the after step of run {run_id} was not stopped")
+
+
+def retained_capture_without_mark(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Everything stored by a before capture (run 1), an after capture (run 2) and a
+    retained capture of run 2, which stores nothing as that run has no before mark."""
+    history = _store(spark, store)
+    for run_id, code, snap in ((1, BEFORE, 0), (2, AFTER, 1), (2, RETAINED, 1)):
+        plan.capture(spark, load_snapshot(spark, source, snap), history, run_id, code, snap)
+    return plan.read_runs_and_marks(history, [1, 2])

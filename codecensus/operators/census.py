@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from codecensus.functions.constants import (
     DYNAMIC_LINK_RF, DYNAMIC_STATUS_EXPLICIT, DYNAMIC_STATUS_IMPLICIT, INT32_MAX, INT32_MIN)
-from codecensus.operators.scope import State, flag, flagged_scope, join_scope, measurable_properties
+from codecensus.operators.scope import (
+    State, flag, flagged_scope, join_scope, measurable_properties, stored_scope)
 from codecensus.sources import schemas
 from codecensus.sources.model import Snapshot
 
@@ -52,8 +53,8 @@ def string_property_wide(snapshot: Snapshot, states: list[State], scope: DataFra
 
     Repeats are removed before the join (spread on every column, so a row
     repeated a billion times costs one row per task); a heavily described object
-    is then a skewed join key that adaptive execution splits."""
-    scope = scope if scope is not None else flagged_scope(snapshot, states)
+    is then a skewed join key, which adaptive execution splits as the scope is stored."""
+    scope = scope if scope is not None else stored_scope(snapshot, states)
     joined = join_scope(snapshot.string_properties(), scope, "idobj", "objtyp")
     return (joined.groupBy(F.col("objtyp").alias("object_type"), F.col("inftyp").alias("prop_type"),
                            F.col("infsubtyp").alias("prop_sub_type"))
@@ -70,7 +71,7 @@ def numeric_property_wide(snapshot: Snapshot, states: list[State], exact_totals:
     overflow detection, so no group can overflow silently. A group whose values
     are all NULL has a NULL total, which fails the job when `strict`.
     """
-    scope = scope if scope is not None else flagged_scope(snapshot, states)
+    scope = scope if scope is not None else stored_scope(snapshot, states)
     joined = join_scope(measurable_properties(snapshot), scope, "idobj", "objtyp")
     aggs = []
     for i in range(len(states)):
@@ -118,7 +119,7 @@ def link_wide_by_code(snapshot: Snapshot, states: list[State], scope: DataFrame
     join the much smaller result to the scope on the callee and aggregate.
     """
     n = len(states)
-    scope = scope if scope is not None else flagged_scope(snapshot, states)
+    scope = scope if scope is not None else stored_scope(snapshot, states)
     links = snapshot.links(where=(F.col("accknd") == 0) & (F.col("prop") >= 0))
     with_caller = join_scope(links, scope, "idclr", "caller_type", "c_")
     per_callee = (with_caller.groupBy("idcle", "snap", "caller_type", "acctyplo", "acctyphi", "prop")
@@ -136,13 +137,23 @@ def link_wide(by_code: DataFrame, n_states: int) -> DataFrame:
                                                     *[value(i) for i in range(n_states)])
 
 
+def all_links_wide(by_code: DataFrame, n_states: int) -> DataFrame:
+    """Ordinary and dynamic links together, told apart by `census`, so that one
+    plan for both reads the links once. Ordinary links have no status and flag;
+    dynamic ones have one row per raw code: status 'I' for code 1, 'E' otherwise,
+    flag 'Y'. Codes 2 and 3 give two rows with the same visible key."""
+    code = F.col("prop")
+    return by_code.select(
+        F.when(code > 0, F.lit(schemas.DYNAMIC_LINK.name)).otherwise(F.lit(schemas.LINK.name)).alias("census"),
+        *schemas.LINK_KEY,
+        F.when(code == 1, F.lit(DYNAMIC_STATUS_IMPLICIT)).when(code > 1, F.lit(DYNAMIC_STATUS_EXPLICIT))
+        .alias("link_status"),
+        F.when(code > 0, F.lit(DYNAMIC_LINK_RF)).alias("link_rf"), "prop", *[value(i) for i in range(n_states)])
+
+
 def dynamic_link_wide(by_code: DataFrame, n_states: int) -> DataFrame:
-    """Dynamic links (code above 0), one row per raw code: status 'I' for code 1,
-    'E' otherwise, flag 'Y'. Codes 2 and 3 give two rows with the same visible key."""
-    status = F.when(F.col("prop") == 1, F.lit(DYNAMIC_STATUS_IMPLICIT)).otherwise(F.lit(DYNAMIC_STATUS_EXPLICIT))
-    return by_code.where(F.col("prop") > 0).select(
-        *schemas.LINK_KEY, status.alias("link_status"), F.lit(DYNAMIC_LINK_RF).alias("link_rf"), "prop",
-        *[value(i) for i in range(n_states)])
+    """Dynamic links (code above 0), one row per raw code."""
+    return all_links_wide(by_code.where(F.col("prop") > 0), n_states).drop("census")
 
 
 def family_wide(snapshot: Snapshot, states: list[State], family, exact_totals: bool = False,
@@ -151,7 +162,6 @@ def family_wide(snapshot: Snapshot, states: list[State], family, exact_totals: b
     """Unlabelled wide census of one family; pass `scope` (and for links
     `by_code`) to share them between the families of one plan."""
     n = len(states)
-    scope = scope if scope is not None else flagged_scope(snapshot, states)
     if family is schemas.OBJECT:
         return object_wide(snapshot, states, scope)
     if family is schemas.STRING_PROPERTY:
@@ -167,8 +177,9 @@ def family_wide(snapshot: Snapshot, states: list[State], family, exact_totals: b
 
 
 def to_long(wide: DataFrame, family, states: list[State]) -> DataFrame:
-    """One row per state and group present in it: type, then the family's columns."""
-    fixed = [c for c in family.key + family.flags + family.labels if c in wide.columns]
+    """One row per state and group present in it: type, then the family's columns
+    (`census` too if `wide` has it)."""
+    fixed = [c for c in ("census",) + family.key + family.flags + family.labels if c in wide.columns]
     structs = []
     for i, state in enumerate(states):
         fields = [F.lit(state.code).alias("type"), F.col(value(i)).alias("value")]
@@ -177,4 +188,4 @@ def to_long(wide: DataFrame, family, states: list[State]) -> DataFrame:
         fields.append((F.col(value(i)) > 0).alias("present"))
         structs.append(F.struct(*fields))
     exploded = wide.select(*fixed, F.inline(F.array(*structs)))
-    return exploded.where("present").select("type", *[c for c in family.columns if c in exploded.columns])
+    return exploded.where("present").select("type", *[c for c in ("census",) + family.columns if c in exploded.columns])

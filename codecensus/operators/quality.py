@@ -9,10 +9,12 @@ For every extract table and snapshot the report counts:
 * 'dangling_callee' (acc only): distinct rows whose callee has no code_keys row
   in the same snapshot.
 
-Each table is grouped once on all its columns (long texts as digests, which
-keep NULLs NULL), which both removes repeats and counts them; copies collapse in
-each task before the shuffle, so a row repeated a billion times costs one row
-per task. Every other count reads the grouped rows.
+Each table is read once and grouped on all its columns (long texts as digests,
+which keep NULLs NULL), which both removes repeats and counts them; copies
+collapse in each task before the shuffle, so a row repeated a billion times costs
+one row per task. The grouped rows are then counted per id, and these counts are
+added up. In acc, each row is also counted under its callee, so that a callee of
+very many links is looked up once.
 """
 
 from __future__ import annotations
@@ -50,25 +52,27 @@ def table_profile(raw: DataFrame, table: str, code_keys: DataFrame | None = None
     """(table_name, snap, problem, n) for one raw extract table, problems with n above 0."""
     columns = schemas.EXTRACTS[table].fieldNames()
     rows = _fingerprint(raw, table).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    stats = rows.groupBy("snap").agg(
-        F.sum(F.col("copies") - 1).alias("repeated_row"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns])
-    problems = ["repeated_row"] + [f"null_{c}" for c in columns]
-    parts = [stats.select("snap", F.inline(F.array(*[
-        F.struct(F.lit(p).alias("problem"), F.col(p).cast("bigint").alias("n")) for p in problems])))]
+    own = {"repeated_row": F.col("copies") - 1,
+           **{f"null_{c}": F.col(c).isNull().cast("bigint") for c in columns}}
     id_column = PROFILED[table]
     if id_column:
-        parts.append(rows.where(F.col(id_column).isNotNull())
-                     .groupBy("snap", id_column).count().where(F.col("count") > 1)
-                     .groupBy("snap").agg(F.lit("duplicate_id").alias("problem"),
-                                          F.count(F.lit(1)).cast("bigint").alias("n")))
-    if table == "acc" and code_keys is not None:
-        known = code_keys.select(F.col("idkey").alias("idcle"), "snap").distinct()
-        parts.append(rows.join(known, ["idcle", "snap"], "left_anti")
-                     .groupBy("snap").agg(F.lit("dangling_callee").alias("problem"),
-                                          F.count(F.lit(1)).cast("bigint").alias("n")))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.where(F.col("n") > 0).select(F.lit(table).alias("table_name"), "snap", "problem", "n")
+        roles = {"id": id_column}
+        if table == "acc" and code_keys is not None:
+            roles["callee"] = "idcle"
+        rows = rows.select("*", F.inline(F.array(*[F.struct(F.lit(role).alias("role"), F.col(c).alias("key"))
+                                                   for role, c in roles.items()])))
+        is_id = F.col("role") == "id"
+        rows = rows.groupBy("snap", "role", "key").agg(
+            F.count(F.lit(1)).alias("n_rows"), *[F.sum(F.when(is_id, n)).alias(name) for name, n in own.items()])
+        own = {name: F.col(name) for name in own}
+        own["duplicate_id"] = (is_id & F.col("key").isNotNull() & (F.col("n_rows") > 1)).cast("bigint")
+        if "callee" in roles:
+            known = code_keys.select(F.col("idkey").alias("key"), "snap", F.lit(True).alias("known")).distinct()
+            rows = rows.join(known, ["key", "snap"], "left")
+            own["dangling_callee"] = F.when((F.col("role") == "callee") & F.col("known").isNull(), F.col("n_rows"))
+    counts = rows.groupBy("snap").agg(*[F.sum(n).alias(name) for name, n in own.items()])
+    problems = F.inline(F.array(*[F.struct(F.lit(name).alias("problem"), F.col(name).alias("n")) for name in own]))
+    return counts.select(F.lit(table).alias("table_name"), "snap", problems).where("n > 0")
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:

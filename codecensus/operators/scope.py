@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions.constants import EXCLUDED_NUMERIC_KINDS
+from codecensus.session import staged
 from codecensus.sources.model import Snapshot
 
 
@@ -52,10 +53,8 @@ def flagged_scope(snapshot: Snapshot, states: list[State]) -> DataFrame:
     """(idkey, snap, objtyp, in_0..in_k): objects scoped in at least one state.
 
     Object ids are unique within a snapshot, so there is no hot key here: the
-    objects are hash-partitioned once on (idkey, snap) for the semi-join, repeats
-    are removed within those partitions, and every later join on (id, snap)
-    finds the scope already partitioned on its key. Callers build the scope
-    once per plan and join it unrenamed, so Spark reuses its exchanges.
+    objects are hash-partitioned once on (idkey, snap) for the semi-join, and
+    repeats are removed within those partitions.
     """
     keys = snapshot.code_keys.select("idkey", "snap", "objtyp")
     live = [s for s in states if not s.empty]
@@ -73,6 +72,15 @@ def flagged_scope(snapshot: Snapshot, states: list[State]) -> DataFrame:
     return out.where(any_state)
 
 
+def stored_scope(snapshot: Snapshot, states: list[State]) -> DataFrame:
+    """The scope as a written table, for joins with rows that may crowd on one object.
+
+    Such a join shuffles the scope on its own, so that adaptive execution can
+    split a caller, callee or described object that very many rows share.
+    """
+    return staged(flagged_scope(snapshot, states), "scope")
+
+
 def scoped_objects(snapshot: Snapshot, snap: int = 1, cutoff: int | None = None) -> DataFrame:
     """(idkey, objtyp) of the objects every census of snapshot `snap` counts."""
     return flagged_scope(snapshot, [State("S", snap, cutoff)]).select("idkey", "objtyp")
@@ -114,7 +122,7 @@ def scoped_links(snapshot: Snapshot, snap: int = 1, cutoff: int | None = None) -
     One row per distinct link: idacc, caller and callee types, link kind and the
     raw dynamic code `prop` (NULL stays NULL). Self-loops and parallel links stay.
     """
-    scope = flagged_scope(snapshot, [State("S", snap, cutoff)])
+    scope = stored_scope(snapshot, [State("S", snap, cutoff)])
     links = snapshot.links(where=F.col("accknd") == 0)
     with_caller = join_scope(links, scope, "idclr", "caller_type", "c_")
     both = join_scope(with_caller, scope, "idcle", "called_type", "e_")

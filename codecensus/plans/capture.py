@@ -18,6 +18,7 @@ stays invisible.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,21 +26,22 @@ from pyspark.sql import functions as F
 
 from codecensus.functions.constants import AFTER, BEFORE, DIFFERENCE_CODES, RETAINED
 from codecensus.operators import census, compare as comparing, labels
-from codecensus.operators.scope import State, flagged_scope
+from codecensus.operators.scope import State, stored_scope
 from codecensus.plans import runs
-from codecensus.session import scratch_path
+from codecensus.session import staged
 from codecensus.sources import schemas
 from codecensus.sources.history import HistoryStore, InvalidRows, require_valid, stage_of
 from codecensus.sources.model import Snapshot
 
 
-def _conform(df: DataFrame, census_name: str, run_id: int | None, columns=schemas.STAGED_SCHEMA) -> DataFrame:
-    """Rows of one family in the union layout: missing columns are typed NULLs."""
+def _conform(df: DataFrame, census_name: str | None, run_id: int | None, columns=schemas.STAGED_SCHEMA) -> DataFrame:
+    """Rows in the union layout: missing columns are typed NULLs. Rows of several
+    families hold their own `census` and need no name."""
     present = set(df.columns)
     exprs = []
     for field in columns.fields:
         kind = field.dataType.simpleString()
-        if field.name == "census":
+        if field.name == "census" and census_name:
             exprs.append(f"'{census_name}' AS census")
         elif field.name == "id":
             exprs.append(f"CAST({'NULL' if run_id is None else int(run_id)} AS INT) AS id")
@@ -62,28 +64,18 @@ def census_rows(snapshot: Snapshot, states: list[State], run_id: int | None = No
     label rows) fail the job; a numeric group with only NULL values keeps a NULL
     total for the constraint check to report.
     """
-    scope = flagged_scope(snapshot, states)
-    by_code = census.link_wide_by_code(snapshot, states, scope)
+    scope = stored_scope(snapshot, states)
     parts = []
-    for family in schemas.FAMILIES:
-        wide = census.family_wide(snapshot, states, family, exact_totals=exact_totals, strict=False,
-                                  by_code=by_code, scope=scope)
+    for family in (schemas.OBJECT, schemas.STRING_PROPERTY, schemas.NUMERIC_PROPERTY):
+        wide = census.family_wide(snapshot, states, family, exact_totals=exact_totals, strict=False, scope=scope)
         labelled = labels.label_family(wide, snapshot, family, strict=True)
         parts.append(_conform(census.to_long(labelled, family, states), family.name, run_id))
+    links = census.all_links_wide(census.link_wide_by_code(snapshot, states, scope), len(states))
+    labelled = labels.label_family(links, snapshot, schemas.DYNAMIC_LINK, strict=True)
+    parts.append(_conform(census.to_long(labelled, schemas.DYNAMIC_LINK, states), None, run_id))
     return _union(parts)
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Write rows once to a fresh table in the shared checkpoint folder and read
-    them back: the lineage is cut, and the checks and every later write read the
-    same rows without recomputing them (a written table costs one job, where an
-    unpersisted checkpoint computes its plan twice)."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "staged")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def validate_rows(rows: DataFrame, what: str) -> None:
     """Every stored column is NOT NULL and keys are unique within (census, type);
     dynamic-link keys may repeat. One job over the staged rows (one per group):
@@ -127,9 +119,33 @@ def read_run(store: HistoryStore, run_id: int, codes=None, families=schemas.FAMI
         *[F.col(f.name).cast(f.dataType) for f in columns.fields])
 
 
+def read_runs_and_marks(store: HistoryStore, run_ids: list[int]) -> DataFrame:
+    """All that is stored for runs: their census and difference rows, and their
+    marks as rows of the census 'mark' with the mark's `name`."""
+    rows = _union([read_run(store, run_id) for run_id in run_ids])
+    marks = store.marks().where(F.col("id").isin(*run_ids)).withColumn("census", F.lit("mark"))
+    first = ["id", "census", "type", "name"]
+    return (rows.unionByName(marks, allowMissingColumns=True)
+            .select(*first, *[c for c in rows.columns if c not in first]))
+
+
+class TotalsMismatch(ValueError):
+    """A capture would mix exact totals with totals limited to 32 bits in one run."""
+
+
+def _fix_totals(store: HistoryStore, run_id: int, exact_totals: bool, pending: list) -> None:
+    """Store the totals mode with the run's first capture; refuse another mode later."""
+    stored = store.exact_totals(run_id)
+    if stored is None:
+        store.write_exact_totals(run_id, exact_totals, pending)
+    elif stored != exact_totals:
+        raise TotalsMismatch(f"run {run_id} was opened with exact_totals={stored}")
+
+
 def _capture_states(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id: int,
                     states: list[State], marks_for: list[str], exact_totals: bool, pending: list) -> DataFrame:
     """Write the states' censuses and marks, and return the rows; the caller commits `pending`."""
+    _fix_totals(store, run_id, exact_totals, pending)
     rows = staged(census_rows(snapshot, states, run_id, exact_totals))
     validate_rows(rows, f"capture of run {run_id}")
     write_rows(store, rows, run_id, [s.code for s in states], pending)
@@ -228,12 +244,14 @@ def _capture_after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore,
 
 def after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: int = 1,
           exact_version: bool = False, run_id: int | None = None, exact_totals: bool = False,
-          removed_links: bool = False, diff_dynamic_links: bool = False) -> int | None:
+          removed_links: bool = False, diff_dynamic_links: bool = False,
+          before_commit: Callable[[], None] | None = None) -> int | None:
     """Capture the after state of the current version's run and rebuild its differences.
 
     The run is the newest whose tag matches the snapshot's base version (by
     prefix, or exactly with `exact_version`), unless `run_id` is given. Returns
-    the run id, or None (nothing written) when no run matches.
+    the run id, or None (nothing written) when no run matches. `before_commit`
+    is called once all rows are written; if it raises, the run stays as it was.
     """
     if run_id is None:
         run_id = int(runs.latest_run(store.runs(), snapshot, snap, exact_version).first()["id"])
@@ -245,6 +263,8 @@ def after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: in
     captured = _capture_after(spark, snapshot, store, run_id, snap, exact_totals, pending)
     censuses = store.run_rows(run_id, [BEFORE]).drop("stage").unionByName(captured)
     _write_differences(store, run_id, censuses, removed_links, diff_dynamic_links, pending)
+    if before_commit:
+        before_commit()
     store.commit(pending)
     return run_id
 

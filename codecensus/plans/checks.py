@@ -18,45 +18,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.operators import census, labels
-from codecensus.operators.scope import State
+from codecensus.operators.scope import State, stored_scope
 from codecensus.sources import schemas
 from codecensus.sources.model import Snapshot
 
 
-def _group_key(family) -> list[str]:
-    # Dynamic-link groups are told apart by their raw code as well.
-    return list(family.key) + (["prop"] if family is schemas.DYNAMIC_LINK else [])
-
-
-def _distinct_groups(df: DataFrame, family, cond) -> F.Column:
-    key = F.struct(*[F.col(c) for c in _group_key(family)])
-    return F.count_distinct(F.when(cond, key))
+def _problems(wide: DataFrame, snapshot: Snapshot, family) -> DataFrame:
+    """(census, problem, n) of wide rows that hold `census`: one grouping by key feeds every count."""
+    rows = labels.label_family(wide.where(F.col(census.value(0)) > 0), snapshot, family, strict=False)
+    label_counts = [c for c in rows.columns if c.startswith("n_")]
+    found = {"duplicate_label": reduce(lambda a, b: a | b, [F.col(c) > 1 for c in label_counts])}
+    if family is schemas.NUMERIC_PROPERTY:
+        found["null_total"] = F.col(census.total(0)).isNull()
+    if "n_link_type_str" in rows.columns:
+        found["missing_link_label"] = F.col("n_link_type_str") == 0
+    # Groups of different raw codes may share a dynamic link's visible key.
+    key = [*family.key, "prop"] if family is schemas.DYNAMIC_LINK else family.key
+    groups = rows.groupBy("census", *key).agg(F.count(F.lit(1)).alias("copies"),
+                                              *[F.bool_or(cond).alias(name) for name, cond in found.items()])
+    counts = {name: F.count_if(F.col(name)) for name in found}
+    counts["duplicate_key"] = F.count_if((F.col("copies") > 1) & (F.col("census") != schemas.DYNAMIC_LINK.name))
+    return (groups.groupBy("census")
+            .agg(F.array(*[F.struct(F.lit(name).alias("problem"), n.alias("n")) for name, n in counts.items()])
+                 .alias("problems"))
+            .select("census", F.inline("problems")))
 
 
 def census_problems(snapshot: Snapshot, snap: int = 1) -> DataFrame:
     """(census, problem, n) with n above 0 for the censuses of snapshot `snap`."""
     states = [State("S", snap)]
-    by_code = census.link_wide_by_code(snapshot, states)
-    parts = []
-    for family in schemas.FAMILIES:
-        wide = census.family_wide(snapshot, states, family, strict=False, by_code=by_code)
-        wide = wide.where(F.col(census.value(0)) > 0)
-        rows = labels.label_family(wide, snapshot, family, strict=False)
-        label_counts = [c for c in rows.columns if c.startswith("n_")]
-        doubled = reduce(lambda a, b: a | b, [F.col(c) > 1 for c in label_counts], F.lit(False))
-        checks = [F.struct(F.lit("duplicate_label").alias("problem"),
-                           _distinct_groups(rows, family, doubled).alias("n"))]
-        if family is schemas.NUMERIC_PROPERTY:
-            checks.append(F.struct(F.lit("null_total").alias("problem"),
-                                   _distinct_groups(rows, family, F.col(census.total(0)).isNull()).alias("n")))
-        if "n_link_type_str" in rows.columns:
-            checks.append(F.struct(F.lit("missing_link_label").alias("problem"),
-                                   _distinct_groups(rows, family, F.col("n_link_type_str") == 0).alias("n")))
-        found = rows.agg(F.array(*checks).alias("c")).select(F.inline("c"))
-        if family is not schemas.DYNAMIC_LINK:
-            repeated = (rows.groupBy(*family.key).count().where(F.col("count") > 1)
-                        .agg(F.lit("duplicate_key").alias("problem"), F.count(F.lit(1)).alias("n")))
-            found = found.unionByName(repeated)
-        parts.append(found.select(F.lit(family.name).alias("census"), "problem",
-                                  F.col("n").cast("bigint").alias("n")))
+    scope = stored_scope(snapshot, states)
+    parts = [_problems(census.family_wide(snapshot, states, family, strict=False, scope=scope)
+                       .withColumn("census", F.lit(family.name)), snapshot, family)
+             for family in (schemas.OBJECT, schemas.STRING_PROPERTY, schemas.NUMERIC_PROPERTY)]
+    links = census.all_links_wide(census.link_wide_by_code(snapshot, states, scope), len(states))
+    parts.append(_problems(links, snapshot, schemas.DYNAMIC_LINK))
     return reduce(DataFrame.unionByName, parts).where(F.col("n") > 0)

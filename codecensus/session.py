@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins at run time,
 # splits skewed join partitions and coalesces small shuffle partitions.
@@ -31,13 +31,17 @@ STREAMING_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "codecensus", extra: dict | None = None) -> SparkSession:
-    """Create (or return) a session with the settings the jobs expect."""
+    """Create (or return) a session with the settings the jobs expect.
+
+    Without `shuffle_partitions` a local session has 8, and a cluster keeps its own number.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf.update(STREAMING_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -69,3 +73,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder (nothing is created)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write rows once to a fresh table in the shared folder and read them back.
+
+    The lineage is cut, later reads repeat no work, and joins are planned by the
+    measured size of the files. Each join shuffles the table on its own, which
+    lets adaptive execution split a key that many rows of the other side share.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

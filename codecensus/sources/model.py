@@ -41,7 +41,7 @@ def check_schema(spark: SparkSession, source: str, table: str) -> None:
 
 
 def _check_columns(spark: SparkSession, path: str, table: str) -> None:
-    expected = {f.name: f.dataType for f in schemas.INPUTS[table].fields}
+    expected = {f.name: f.dataType for f in schemas.TABLES[table].fields}
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     # Parquet timestamps may be stored with or without a zone; both read as instants.
     problems = []
@@ -60,7 +60,7 @@ def read_table(spark: SparkSession, source: str, table: str, validate: bool = Tr
     """Read one input table whole, with its fixed schema."""
     if validate:
         check_schema(spark, source, table)
-    return spark.read.schema(schemas.INPUTS[table]).parquet(table_path(source, table))
+    return spark.read.schema(schemas.TABLES[table]).parquet(table_path(source, table))
 
 
 def text_digest(column: str) -> Column:
@@ -103,14 +103,14 @@ class Snapshot:
         return self.objpro.select("idobj", "snap", "idpro", "prop")
 
     def string_properties(self) -> DataFrame:
-        """(idobj, inftyp, infsubtyp): one row per distinct string-property row.
-        The text enters the comparison as a digest and is then dropped."""
+        """(idobj, inftyp, infsubtyp, infval_digest): one row per distinct string-property row.
+        The text is compared as a digest, which stands for it."""
         return (self.objdsc
                 .select("idobj", "snap", "inftyp", "infsubtyp",
                         text_digest("infval").alias("infval_digest"),
                         "extracted_at")
                 .distinct()
-                .drop("infval_digest", "extracted_at"))
+                .drop("extracted_at"))
 
     def numeric_properties(self) -> DataFrame:
         """(idobj, inftyp, infsubtyp, infval): one row per distinct numeric-property row."""

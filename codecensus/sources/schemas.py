@@ -42,6 +42,10 @@ LOOKUPS = {
 
 INPUTS = {**EXTRACTS, **LOOKUPS}
 
+# The names projects are registered under; only the comparison of dependencies by name reads it.
+PROJECT_NAMES = {"project_names": _schema(("idpro", _L), ("snap", _I), ("pronam", _S), ("extracted_at", _TS))}
+TABLES = {**INPUTS, **PROJECT_NAMES}
+
 # Columns that only place a row in time or in a snapshot.
 BOOKKEEPING = ("snap", "extracted_at")
 
@@ -117,8 +121,9 @@ LABEL_COLUMNS = ("object_type_str", "prop_type_str", "caller_type_str", "link_ty
 CAPTURE_SCHEMA = _schema(*[(n, _COLUMN_TYPES[n]) for n in CAPTURE_COLUMNS])
 STAGED_SCHEMA = _schema(*[(n, _COLUMN_TYPES[n]) for n in CAPTURE_COLUMNS + LABEL_COLUMNS])
 
-# Run ledger and high-water marks.
+# Run ledger, whether a run keeps exact totals, and high-water marks.
 RUNS_SCHEMA = _schema(("id", _I), ("tag", _S))
+TOTALS_SCHEMA = _schema(("id", _I), ("exact", T.BooleanType()))
 MARKS_SCHEMA = _schema(("id", _I), ("type", _S), ("name", _S), ("value", _L))
 
 # Dependency tables, rebuilt whole on each refresh.

@@ -14,7 +14,7 @@ from codecensus.session import build_session
 from codecensus.sources import schemas
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = list(schemas.INPUTS)
+TABLES = list(schemas.TABLES)
 
 
 def source(scale: str) -> str:
@@ -34,7 +34,7 @@ def duck(src: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per input table of `src`."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in filter(lambda name: os.path.exists(f"{src}/{name}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{src}/{name}.parquet')")
     return con
 

@@ -113,8 +113,8 @@ def _stamp(rows, snap):
     return [tuple(r) + (snap, when) for r in rows]
 
 
-def _write(spark: SparkSession, folder: str, table: str, rows) -> None:
-    schema = schemas.INPUTS[table]
+def write_table(spark: SparkSession, folder: str, table: str, rows) -> None:
+    schema = schemas.TABLES[table]
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
 
 
@@ -132,9 +132,9 @@ def write_snapshots(spark: SparkSession, folder: str, tables: dict, lookups: dic
     """Write extract tables given as (both, before only, after only) plus lookups."""
     for table, (both, before, after) in tables.items():
         rows = _extract_rows(table, both + before, 0) + _extract_rows(table, both + after, 1)
-        _write(spark, folder, table, rows)
+        write_table(spark, folder, table, rows)
     for table, rows in lookups.items():
-        _write(spark, folder, table, rows)
+        write_table(spark, folder, table, rows)
     return folder
 
 

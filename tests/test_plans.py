@@ -7,9 +7,9 @@ import re
 
 import pytest
 
-from codecensus.jobs import censuses, dependencies, differences
+from codecensus.jobs import censuses, dependencies, differences, quality
 from codecensus.operators.scope import State
-from codecensus.plans import capture
+from codecensus.plans import capture, checks
 from codecensus.sources.model import load_snapshot
 from tests.conftest import source
 
@@ -73,3 +73,16 @@ def test_censuses_read_only_the_columns_they_need(spark, full_scan_text):
     for line in _scans(links, "idacc"):
         assert "extracted_at" not in re.search(r"ReadSchema: (struct<[^>]*>)", line).group(1)
         assert "EqualTo(accknd,0)" in line
+
+
+def test_links_are_read_once_for_both_link_censuses(spark):
+    snapshot = load_snapshot(spark, source("sf0.001"), 1)
+    for df in (capture.census_rows(snapshot, [State("A", 1), State("M", 1, 1000)], 1), checks.census_problems(snapshot)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert sum("Relation [" in line and "idacc#" in line for line in plan.splitlines()) == 1
+
+
+def test_quality_report_reads_each_table_once(spark):
+    plan = quality.extract_quality_report(spark, source("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation [" in line]
+    assert len(scans) == 7  # six tables, and code_keys once more to look up callees
