@@ -51,6 +51,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     return spark
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams started from now on keep their state in RocksDB, however the session was built."""
+    for key, value in STREAMING_CONF.items():
+        spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 

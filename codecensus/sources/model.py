@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from codecensus.sources import schemas
 
@@ -34,15 +35,15 @@ def check_schema(spark: SparkSession, source: str, table: str) -> None:
 
     Only file footers are read, on every load, since a file may have been replaced.
     """
-    path = table_path(source, table)
-    files = spark.read.parquet(path).inputFiles()
-    for file in files if len(files) > 1 else [path]:
-        _check_columns(spark, file, table)
+    whole = spark.read.parquet(table_path(source, table))
+    files = whole.inputFiles()
+    for rows in [whole] if len(files) < 2 else map(spark.read.parquet, files):
+        _check_columns(rows.schema, table)
 
 
-def _check_columns(spark: SparkSession, path: str, table: str) -> None:
+def _check_columns(schema: StructType, table: str) -> None:
     expected = {f.name: f.dataType for f in schemas.TABLES[table].fields}
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    found = {f.name: f.dataType for f in schema.fields}
     # Parquet timestamps may be stored with or without a zone; both read as instants.
     problems = []
     for name, kind in expected.items():

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from codecensus.session import keep_state_on_disk
 from codecensus.sources import schemas
 from codecensus.streaming.census_streams import extract_stream
 
@@ -26,6 +27,7 @@ def start_extract_dedup(spark: SparkSession, source: str, out: str, table: str =
                         checkpoint: str | None = None, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start writing the distinct rows of `<source>/<table>/` to `out`, partitioned by snap."""
+    keep_state_on_disk(spark)
     rows = distinct_rows(extract_stream(spark, source, table, max_files_per_trigger))
     return (rows.writeStream.format("parquet").partitionBy("snap")
             .option("checkpointLocation", checkpoint or f"{out.rstrip('/')}/_checkpoint")

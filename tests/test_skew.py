@@ -61,6 +61,10 @@ def test_hot_callee_and_hot_object_counts_are_exact(spark, skew_conf, tmp_path):
     lookups = dict(fixtures.LOOKUPS, csv_linktype=[(1, 0, "call"), (2, 0, "use")])
     src = fixtures.write_snapshots(spark, str(tmp_path / "skew"), tables, lookups)
 
+    links_of_both_ends = censuses.scoped_links(spark, src)
+    links_of_both_ends.collect()
+    assert "skew=true" in links_of_both_ends._jdf.queryExecution().executedPlan().toString()
+
     scoped = {i for i, _, _ in members}
     expected = Counter()
     for idacc, clr, cle, lo, hi, knd, prop in set(links):
