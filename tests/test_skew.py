@@ -24,6 +24,8 @@ def skew_conf(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        # Rows this few would otherwise come from one task, whose output cannot be split.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
@@ -63,7 +65,8 @@ def test_hot_callee_and_hot_object_counts_are_exact(spark, skew_conf, tmp_path):
 
     links_of_both_ends = censuses.scoped_links(spark, src)
     links_of_both_ends.collect()
-    assert "skew=true" in links_of_both_ends._jdf.queryExecution().executedPlan().toString()
+    plan = links_of_both_ends._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan
 
     scoped = {i for i, _, _ in members}
     expected = Counter()
