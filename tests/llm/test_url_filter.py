@@ -29,6 +29,28 @@ def test_rules_and_vocabulary(spark):
     assert [(r["url"], r["host"], r["path"], r["found"]["rule"], r["found"]["verdict"]) for r in rows] == CASES
 
 
+# Made-up addresses by what the vocabulary should say of them.
+UNWANTED = [
+    "http://free-bets.net/en/1", "https://adult-x.net/7", "http://ads-track.net/",
+    "http://www.grandcasinos.kasino.net/", "http://news.net/billige-pillen", "http://a.net/paris-sportifs/bonus",
+    "http://b.net/apuestas_gratis", "http://poker.night.net/", "http://c.net/wetten/kostenlos",
+    "http://d.net/?q=keygens", "http://e.net/pharmacie+pilules", "http://click-tracker.net/p",
+    "http://f.net/videos/pornos", "http://erotik.g.net/", "http://h.net/prestamos-baratos",
+]
+WANTED = [
+    "http://adult-education.net/courses", "http://school.net/adult-literacy", "http://shop.net/buy/cheap-shoes",
+    "http://health.net/pharmacy/drugs", "http://town.net/farm/", "http://essex.net/trackers",
+    "http://bank.net/loans/payday", "http://film.net/casino", "http://blog.net/young-adult/books?ref=x",
+    "http://run.net/track/free", "http://sport.net/bet/bets",
+]
+
+
+def test_vocabulary_by_category_and_language(spark):
+    pages = spark.createDataFrame([(url,) for url in UNWANTED + WANTED], "url string")
+    found = pages.select("url", url_verdict()("url", host_of("url"), path_of("url")).alias("found")).collect()
+    assert {r["url"] for r in found if r["found"]["verdict"] == "block"} == set(UNWANTED)
+
+
 def test_no_pages_and_no_terms(spark):
     pages = spark.createDataFrame([("http://xxx.net/porn", "xxx.net", "/porn")], "url string, host string, path string")
     judge = url_verdict(strict=(), soft=())
