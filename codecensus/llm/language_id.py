@@ -36,7 +36,11 @@ BLOCK = 1 << 20
 
 
 def trigram_vector(text: bytes) -> np.ndarray:
-    """Square roots of trigram shares, hashed to a fixed length: a unit vector, or zeros without letters."""
+    """Square roots of trigram shares, hashed to a fixed length: a unit vector, or zeros without letters.
+
+    Capitals count as their small letters.
+    """
+    text = text.decode(errors="replace").lower().encode()
     counts = np.zeros(DIMENSIONS)
     for start in range(0, len(text), BLOCK):  # blocks overlap by two bytes, so no trigram is lost
         codes = LETTERS[np.frombuffer(text, np.uint8)[max(0, start - 2):start + BLOCK]]

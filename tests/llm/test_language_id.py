@@ -24,6 +24,16 @@ def test_related_languages_are_told_apart_within_their_family(spark):
     assert all(r["lang"] == r["found"]["language"] for r in found)
 
 
+def test_capitals_count_as_small_letters(spark):
+    texts = {"en": "the weather is nice and we walk", "de": "das wetter ist schön und wir gehen",
+             "fr": "le temps est beau et nous marchons", "es": "el tiempo es bueno y nosotros andamos"}
+    learned = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())],
+                                    "doc_id long, text string, lang string")
+    capitals = spark.createDataFrame([(t.upper(), lang) for lang, t in texts.items()], "text string, lang string")
+    found = capitals.select("lang", language_of(fit_language_model(learned))("text").alias("found")).collect()
+    assert {r["lang"]: r["found"]["language"] for r in found} == {lang: lang for lang in texts}
+
+
 def test_odd_texts(odd_documents, no_documents, spark):
     learned = spark.createDataFrame([(1, "only english text", "en"), (2, None, "en"), (3, "no language", None)],
                                     "doc_id long, text string, lang string")
