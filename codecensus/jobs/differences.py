@@ -14,50 +14,56 @@ from codecensus.sources import schemas
 from codecensus.sources.model import load_snapshot
 
 
-def _both(spark: SparkSession, source: str):
-    return load_snapshot(spark, source, (0, 1))
+def _both(spark: SparkSession, source: str, tables):
+    return load_snapshot(spark, source, (0, 1), tables)
+
+
+def _family_differences(spark: SparkSession, source: str, family: schemas.Family,
+                        exact_totals: bool = False) -> DataFrame:
+    snapshots = _both(spark, source, schemas.FAMILY_TABLES[family])
+    return reports.family_differences(snapshots, family, exact_totals=exact_totals)
 
 
 def object_differences(spark: SparkSession, source: str) -> DataFrame:
     """Object types whose count changed, that appeared or that vanished."""
-    return reports.family_differences(_both(spark, source), schemas.OBJECT)
+    return _family_differences(spark, source, schemas.OBJECT)
 
 
 def string_property_differences(spark: SparkSession, source: str) -> DataFrame:
     """String property groups whose count changed, appeared or vanished."""
-    return reports.family_differences(_both(spark, source), schemas.STRING_PROPERTY)
+    return _family_differences(spark, source, schemas.STRING_PROPERTY)
 
 
 def numeric_property_differences(spark: SparkSession, source: str) -> DataFrame:
     """Numeric property groups whose count or stored total changed, appeared or vanished."""
-    return reports.family_differences(_both(spark, source), schemas.NUMERIC_PROPERTY)
+    return _family_differences(spark, source, schemas.NUMERIC_PROPERTY)
 
 
 def numeric_differences_exact_totals(spark: SparkSession, source: str) -> DataFrame:
     """As the numeric differences, with exact 64-bit totals in every state."""
-    return reports.family_differences(_both(spark, source), schemas.NUMERIC_PROPERTY, exact_totals=True)
+    return _family_differences(spark, source, schemas.NUMERIC_PROPERTY, exact_totals=True)
 
 
 def link_differences(spark: SparkSession, source: str) -> DataFrame:
     """Link groups whose count changed or that appeared; vanished groups are not reported."""
-    return reports.family_differences(_both(spark, source), schemas.LINK)
+    return _family_differences(spark, source, schemas.LINK)
 
 
 def removed_link_groups(spark: SparkSession, source: str) -> DataFrame:
     """Link groups of the before census missing from the after census ('D' rows)."""
-    return reports.removed_groups(_both(spark, source), schemas.LINK)
+    return reports.removed_groups(_both(spark, source, schemas.FAMILY_TABLES[schemas.LINK]), schemas.LINK)
 
 
 def dynamic_link_differences(spark: SparkSession, source: str) -> DataFrame:
     """Dynamic-link groups compared like the others, equal visible keys summed first."""
-    return reports.family_differences(_both(spark, source), schemas.DYNAMIC_LINK)
+    return _family_differences(spark, source, schemas.DYNAMIC_LINK)
 
 
 def upgrade_churn_report(spark: SparkSession, source: str) -> DataFrame:
     """How many members each census group gained and lost, even if its count stayed the same."""
-    return churn.census_churn(_both(spark, source))
+    return churn.census_churn(_both(spark, source, schemas.CENSUS_TABLES))
 
 
 def upgrade_impact(spark: SparkSession, source: str) -> DataFrame:
     """Objects that depend on a removed or retyped object, with their distance from it."""
-    return impact.upgrade_impact(_both(spark, source))
+    return impact.upgrade_impact(_both(spark, source, (*schemas.SCOPE_TABLES, "acc")))

@@ -18,13 +18,20 @@ from codecensus.plans import checks, reports, runs
 from codecensus.session import scratch_path
 from codecensus.sources import schemas
 from codecensus.sources.history import HistoryStore, stage_column
-from codecensus.sources.model import load_snapshot
+from codecensus.sources.model import Snapshot, load_snapshot
 
 # Columns of a drift report: the union of the families' keys and measures.
 DRIFT_COLUMNS = ["id", "census", "type", "object_type", "prop_type", "prop_sub_type", "caller_type",
                  "link_type_lo", "link_type_hi", "called_type", "value", "total"]
 
 
+VERSION = ("sys_package_version",)
+
+
+def _extracts(spark: SparkSession, source: str, snap: int) -> Snapshot:
+    return load_snapshot(spark, source, snap, schemas.CENSUS_TABLES)
+
+
 def _store(spark: SparkSession, store: str | None) -> HistoryStore:
     return HistoryStore(spark, store or scratch_path(spark, "history"))
 
@@ -32,7 +39,7 @@ def _store(spark: SparkSession, store: str | None) -> HistoryStore:
 def upgrade_before_capture(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Open a run and store the before-state censuses and marks; return the run's rows."""
     history = _store(spark, store)
-    run_id = plan.before(spark, load_snapshot(spark, source, 0), history, snap=0)
+    run_id = plan.before(spark, _extracts(spark, source, 0), history, snap=0)
     return plan.read_run(history, run_id)
 
 
@@ -40,14 +47,14 @@ def census_capture(spark: SparkSession, source: str, run_id: int = 1, code: str
                    snap: int = 0, store: str | None = None) -> DataFrame:
     """Store one capture of snapshot `snap` under (run_id, code); return its rows."""
     history = _store(spark, store)
-    return plan.capture(spark, load_snapshot(spark, source, snap), history, run_id, code, snap)
+    return plan.capture(spark, _extracts(spark, source, snap), history, run_id, code, snap)
 
 
 def _before_and_after(spark: SparkSession, source: str, history: HistoryStore, repeat: int = 1) -> int | None:
-    plan.before(spark, load_snapshot(spark, source, 0), history, snap=0)
+    plan.before(spark, _extracts(spark, source, 0), history, snap=0)
     run_id = None
     for _ in range(repeat):
-        run_id = plan.after(spark, load_snapshot(spark, source, 1), history, snap=1)
+        run_id = plan.after(spark, _extracts(spark, source, 1), history, snap=1)
     return run_id
 
 
@@ -72,8 +79,8 @@ def upgrade_after_rerun(spark: SparkSession, source: str, store: str | None = No
 def upgrade_drift_report(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Store B, A and M censuses, then rebuild the difference rows from them alone."""
     history = _store(spark, store)
-    run_id = plan.before(spark, load_snapshot(spark, source, 0), history, snap=0)
-    plan.capture_after(spark, load_snapshot(spark, source, 1), history, run_id, snap=1)
+    run_id = plan.before(spark, _extracts(spark, source, 0), history, snap=0)
+    plan.capture_after(spark, _extracts(spark, source, 1), history, run_id, snap=1)
     plan.compare(spark, history, run_id)
     return plan.read_run(history, run_id, list(DIFFERENCE_CODES)).select(*DRIFT_COLUMNS)
 
@@ -90,7 +97,7 @@ def append_census_history(spark: SparkSession, source: str, run_id: int = 1, cod
                           store: str | None = None) -> DataFrame:
     """Add the object census of snapshot 0 to the object history under (run_id, code)."""
     history = _store(spark, store)
-    rows = reports.labelled_census(load_snapshot(spark, source, 0), schemas.OBJECT, snap=0)
+    rows = reports.labelled_census(_extracts(spark, source, 0), schemas.OBJECT, snap=0)
     return plan.append_census(history, schemas.OBJECT, rows, run_id, code)
 
 
@@ -98,8 +105,8 @@ def replace_run_stage(spark: SparkSession, source: str, store: str | None = None
     """After a before capture, replace the run's object rows of types A and M with the
     object censuses of snapshot 1 (M limited to the before mark); return the run's rows."""
     history = _store(spark, store)
-    run_id = plan.before(spark, load_snapshot(spark, source, 0), history, snap=0)
-    snapshot = load_snapshot(spark, source, 1)
+    run_id = plan.before(spark, _extracts(spark, source, 0), history, snap=0)
+    snapshot = _extracts(spark, source, 1)
     states = [State(AFTER, 1), plan.retained_state(history, run_id, 1)]
     wide = labels.label_family(census.object_wide(snapshot, states), snapshot, schemas.OBJECT)
     rows = census.to_long(wide, schemas.OBJECT, states)
@@ -108,27 +115,27 @@ def replace_run_stage(spark: SparkSession, source: str, store: str | None = None
 
 def census_write_check(spark: SparkSession, source: str, snap: int = 1) -> DataFrame:
     """Problems storing the censuses of snapshot `snap` would hit; no rows when none."""
-    return checks.census_problems(load_snapshot(spark, source, snap), snap)
+    return checks.census_problems(_extracts(spark, source, snap), snap)
 
 
 def next_run(spark: SparkSession, source: str) -> DataFrame:
     """Id and tag of a new run on an empty ledger, tagged with snapshot 0's base version."""
-    return runs.next_run(runs.empty_ledger(spark), load_snapshot(spark, source, 0), 0)
+    return runs.next_run(runs.empty_ledger(spark), load_snapshot(spark, source, 0, VERSION), 0)
 
 
 def _first_run(spark: SparkSession, source: str) -> DataFrame:
     """The ledger of a new store once snapshot 0's run is opened."""
-    return runs.next_run(runs.empty_ledger(spark), load_snapshot(spark, source, 0), 0)
+    return runs.next_run(runs.empty_ledger(spark), load_snapshot(spark, source, 0, VERSION), 0)
 
 
 def latest_run(spark: SparkSession, source: str) -> DataFrame:
     """The run an after capture of snapshot 1 belongs to, by version prefix."""
-    return runs.latest_run(_first_run(spark, source), load_snapshot(spark, source, 1), 1)
+    return runs.latest_run(_first_run(spark, source), load_snapshot(spark, source, 1, VERSION), 1)
 
 
 def latest_run_exact_version(spark: SparkSession, source: str) -> DataFrame:
     """As latest_run, matching the tag's version exactly."""
-    return runs.latest_run(_first_run(spark, source), load_snapshot(spark, source, 1), 1, exact_version=True)
+    return runs.latest_run(_first_run(spark, source), load_snapshot(spark, source, 1, VERSION), 1, exact_version=True)
 
 
 def run_marks(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -158,8 +165,8 @@ def upgrade_exact_totals(spark: SparkSession, source: str, store: str | None = N
     """A whole upgrade comparison with exact totals. The run also refuses an after
     step that would limit totals to 32 bits, and stays as it was."""
     history = _store(spark, store)
-    run_id = plan.before(spark, load_snapshot(spark, source, 0), history, snap=0, exact_totals=True)
-    after = load_snapshot(spark, source, 1)
+    run_id = plan.before(spark, _extracts(spark, source, 0), history, snap=0, exact_totals=True)
+    after = _extracts(spark, source, 1)
     try:
         plan.after(spark, after, history, snap=1, run_id=run_id)
     except plan.TotalsMismatch:
@@ -181,11 +188,12 @@ def interrupted_after_capture(spark: SparkSession, source: str, store: str | Non
     snapshot 1 that is stopped when its rows are written but not committed:
     nothing of snapshot 1."""
     history = _store(spark, store)
-    start = load_snapshot(spark, source, 0)
+    start = _extracts(spark, source, 0)
     run_id = plan.before(spark, start, history, snap=0)
     plan.after(spark, start, history, snap=0, run_id=run_id)
     try:
-        plan.after(spark, load_snapshot(spark, source, 1), history, snap=1, run_id=run_id, before_commit=_interrupt)
+        plan.after(spark, _extracts(spark, source, 1), history, snap=1, run_id=run_id,
+                   before_commit=_interrupt)
     except Interrupted:
         return plan.read_runs_and_marks(HistoryStore(spark, history.root), [run_id])
     raise RuntimeError(f"the after step of run {run_id} was not stopped")
@@ -196,5 +204,5 @@ def retained_capture_without_mark(spark: SparkSession, source: str, store: str |
     retained capture of run 2, which stores nothing as that run has no before mark."""
     history = _store(spark, store)
     for run_id, code, snap in ((1, BEFORE, 0), (2, AFTER, 1), (2, RETAINED, 1)):
-        plan.capture(spark, load_snapshot(spark, source, snap), history, run_id, code, snap)
+        plan.capture(spark, _extracts(spark, source, snap), history, run_id, code, snap)
     return plan.read_runs_and_marks(history, [1, 2])

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from codecensus.operators.quality import PROFILED, quality_report
-from codecensus.sources.model import read_table
+from codecensus.sources.model import read_tables
 
 
 def extract_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Repeated rows, NULLs per column, duplicate ids and dangling callees per table and snapshot."""
-    tables = {name: read_table(spark, source, name) for name in PROFILED}
-    return quality_report(tables)
+    return quality_report(read_tables(spark, source, PROFILED))

@@ -13,10 +13,14 @@ comparison of two states reads every extract once rather than once per state.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from codecensus.sources import schemas
@@ -26,22 +30,59 @@ class SchemaMismatch(ValueError):
     """An input file's columns do not match the fixed schema of its table."""
 
 
+# Files whose footers one task reads, and how many bad ones of a task an error names.
+FOOTERS_PER_TASK = 50
+REPORTED = 10
+
+
 def table_path(source: str, table: str) -> str:
     return f"{source.rstrip('/')}/{table}.parquet"
 
 
-def check_schema(spark: SparkSession, source: str, table: str) -> None:
-    """Raise SchemaMismatch unless every file has exactly the table's columns and types.
+def check_schemas(tables: dict[str, DataFrame]) -> None:
+    """Raise SchemaMismatch unless every file of every table has exactly the table's columns and types.
 
-    Only file footers are read, on every load, since a file may have been replaced.
+    One Spark job reads all file footers, on every load, since a file may have
+    been replaced. In a store that only Spark can open, Spark merges the schemas
+    of a table's files instead; a column that just some of them lack goes
+    unnoticed there.
     """
-    whole = spark.read.parquet(table_path(source, table))
-    files = whole.inputFiles()
-    for rows in [whole] if len(files) < 2 else map(spark.read.parquet, files):
-        _check_columns(rows.schema, table)
+    files = [(name, file) for name, rows in tables.items() for file in rows.inputFiles()]
+    if not files:
+        return
+    spark = next(iter(tables.values())).sparkSession
+    if _opens(files[0][1]):
+        found = (spark.createDataFrame(files, "name string, file string").coalesce(1 + len(files) // FOOTERS_PER_TASK)
+                 .mapInArrow(_footer_problems, "problem string").collect())
+        problems = [row["problem"] for row in found]
+    else:
+        merged = {name: spark.read.option("mergeSchema", True).parquet(*rows.inputFiles()).schema
+                  for name, rows in tables.items() if rows.inputFiles()}
+        problems = [problem for name, schema in merged.items() if (problem := _column_problems(schema, name))]
+    if problems:
+        raise SchemaMismatch("\n".join(problems))
+
+
+def _opens(file: str) -> bool:
+    """Whether tasks can open the file without Spark's readers."""
+    try:
+        fs.FileSystem.from_uri(file)
+        return True
+    except (pa.ArrowInvalid, OSError, ImportError):
+        return False
+
 
+def _footer_problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        problems = []
+        for name, file in zip(*(column.to_pylist() for column in batch.columns)):
+            store, path = fs.FileSystem.from_uri(file)
+            if problem := _column_problems(from_arrow_schema(parquet.read_schema(path, filesystem=store)), name):
+                problems.append(f"{problem} ({file})")
+        yield pa.RecordBatch.from_pydict({"problem": pa.array(problems[:REPORTED], pa.string())})
 
-def _check_columns(schema: StructType, table: str) -> None:
+
+def _column_problems(schema: StructType, table: str) -> str:
     expected = {f.name: f.dataType for f in schemas.TABLES[table].fields}
     found = {f.name: f.dataType for f in schema.fields}
     # Parquet timestamps may be stored with or without a zone; both read as instants.
@@ -53,15 +94,20 @@ def _check_columns(schema: StructType, table: str) -> None:
                 kind.typeName().startswith("timestamp") and found[name].typeName().startswith("timestamp")):
             problems.append(f"column {name} is {found[name].simpleString()}, expected {kind.simpleString()}")
     problems += [f"unexpected column {name}" for name in found if name not in expected]
-    if problems:
-        raise SchemaMismatch(f"{table}: " + "; ".join(problems))
+    return f"{table}: " + "; ".join(problems) if problems else ""
+
+
+def read_tables(spark: SparkSession, source: str, tables: Iterable[str], validate: bool = True) -> dict[str, DataFrame]:
+    """Read input tables whole, with their fixed schemas."""
+    frames = {name: spark.read.schema(schemas.TABLES[name]).parquet(table_path(source, name)) for name in tables}
+    if validate:
+        check_schemas(frames)
+    return frames
 
 
 def read_table(spark: SparkSession, source: str, table: str, validate: bool = True) -> DataFrame:
     """Read one input table whole, with its fixed schema."""
-    if validate:
-        check_schema(spark, source, table)
-    return spark.read.schema(schemas.TABLES[table]).parquet(table_path(source, table))
+    return read_tables(spark, source, [table], validate)[table]
 
 
 def text_digest(column: str) -> Column:
@@ -71,22 +117,22 @@ def text_digest(column: str) -> Column:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The ten input tables restricted to the snapshots `snaps`, lazily read.
+    """The input tables restricted to the snapshots `snaps`, lazily read; None for tables that weren't loaded.
 
     Extract accessors keep `snap` as a column; lookup tables have none.
     """
 
     snaps: tuple
-    code_keys: DataFrame
-    objpro: DataFrame
-    objdsc: DataFrame
-    objinf: DataFrame
-    acc: DataFrame
-    objects: DataFrame
-    sys_package_version: DataFrame
-    objtypstr: DataFrame
-    objdscref: DataFrame
-    csv_linktype: DataFrame
+    code_keys: DataFrame | None = None
+    objpro: DataFrame | None = None
+    objdsc: DataFrame | None = None
+    objinf: DataFrame | None = None
+    acc: DataFrame | None = None
+    objects: DataFrame | None = None
+    sys_package_version: DataFrame | None = None
+    objtypstr: DataFrame | None = None
+    objdscref: DataFrame | None = None
+    csv_linktype: DataFrame | None = None
 
     # -- deduplicated projections used by the operators ---------------------
 
@@ -146,20 +192,17 @@ class Snapshot:
         return out
 
 
-def load_snapshot(spark: SparkSession, source: str, snap, validate: bool = True) -> Snapshot:
-    """Read snapshot `snap` (an int, or a tuple of them) of the tables under `source`.
+def load_snapshot(spark: SparkSession, source: str, snap, tables: Iterable[str] = schemas.INPUTS,
+                  validate: bool = True) -> Snapshot:
+    """Read snapshot `snap` (an int, or a tuple of them) of `tables` under `source`, all ten by default.
 
     `source` holds one `<table>.parquet` per table. With `validate`, a file whose
-    columns differ from the fixed schema fails the load.
+    columns differ from the fixed schema fails the load; only `tables` are checked.
     """
     snaps = tuple(sorted(set(snap))) if isinstance(snap, (tuple, list, set)) else (int(snap),)
     where = (F.col("snap") == F.lit(snaps[0])) if len(snaps) == 1 else F.col("snap").isin(*snaps)
-    frames = {}
-    for name in schemas.EXTRACTS:
-        frames[name] = read_table(spark, source, name, validate).where(where)
-    for name in schemas.LOOKUPS:
-        frames[name] = read_table(spark, source, name, validate).distinct()
-    return Snapshot(snaps=snaps, **frames)
+    return Snapshot(snaps=snaps, **{name: rows.where(where) if name in schemas.EXTRACTS else rows.distinct()
+                                    for name, rows in read_tables(spark, source, tables, validate).items()})
 
 
 def snapshot_row_counts(snapshot: Snapshot) -> DataFrame:

@@ -46,6 +46,16 @@ INPUTS = {**EXTRACTS, **LOOKUPS}
 PROJECT_NAMES = {"project_names": _schema(("idpro", _L), ("snap", _I), ("pronam", _S), ("extracted_at", _TS))}
 TABLES = {**INPUTS, **PROJECT_NAMES}
 
+# The tables that each kind of work reads.
+SCOPE_TABLES = ("code_keys", "objpro")
+OBJECT_TABLES = (*SCOPE_TABLES, "objtypstr")
+STRING_PROPERTY_TABLES = (*OBJECT_TABLES, "objdsc", "objdscref")
+NUMERIC_PROPERTY_TABLES = (*OBJECT_TABLES, "objinf", "objdscref")
+LINK_TABLES = (*OBJECT_TABLES, "acc", "csv_linktype")
+CENSUS_TABLES = tuple(name for name in INPUTS if name != "objects")
+SIGNATURE_TABLES = ("code_keys", "objects")
+DEPENDENCY_SOURCES = (*SCOPE_TABLES, "objects")
+
 # Columns that only place a row in time or in a snapshot.
 BOOKKEEPING = ("snap", "extracted_at")
 
@@ -94,6 +104,9 @@ DYNAMIC_LINK = Family("dynamic_link", "delta_dynlink", DYNAMIC_LINK_KEY, ("value
                       flags=("link_rf",))
 
 FAMILIES = (OBJECT, STRING_PROPERTY, NUMERIC_PROPERTY, LINK, DYNAMIC_LINK)
+# The tables that a labelled census of each family reads.
+FAMILY_TABLES = {OBJECT: OBJECT_TABLES, STRING_PROPERTY: STRING_PROPERTY_TABLES,
+                 NUMERIC_PROPERTY: NUMERIC_PROPERTY_TABLES, LINK: LINK_TABLES, DYNAMIC_LINK: LINK_TABLES}
 FAMILY_BY_NAME = {f.name: f for f in FAMILIES}
 
 _COLUMN_TYPES = {
