@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codecensus.operators import churn, impact
+from codecensus.operators import churn, hotspots, impact, value_drift
 from codecensus.plans import reports
 from codecensus.sources import schemas
 from codecensus.sources.model import load_snapshot
@@ -67,3 +67,13 @@ def upgrade_churn_report(spark: SparkSession, source: str) -> DataFrame:
 def upgrade_impact(spark: SparkSession, source: str) -> DataFrame:
     """Objects that depend on a removed or retyped object, with their distance from it."""
     return impact.upgrade_impact(_both(spark, source, (*schemas.SCOPE_TABLES, "acc")))
+
+
+def numeric_value_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How far the distribution of each numeric property moved, which counts and sums can hide."""
+    return value_drift.numeric_value_drift(_both(spark, source, schemas.NUMERIC_PROPERTY_TABLES))
+
+
+def drift_hotspots(spark: SparkSession, source: str) -> DataFrame:
+    """The few slices by project, language and type in which most object changes lie."""
+    return hotspots.drift_hotspots(_both(spark, source, schemas.OBJECT_TABLES))
