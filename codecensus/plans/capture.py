@@ -11,7 +11,7 @@
 Every capture is computed as one Spark plan (the scope is shuffled once and
 shared by all families), staged as a written table in the session's shared
 checkpoint folder, checked for NULLs and repeated keys, and only then written,
-so a failing capture writes nothing. Leaves are replaced whole, so every step
+so a failing capture writes nothing. Stages are replaced whole, so every step
 can be repeated; the ledger row of a new run is written last, so a failed run
 stays invisible.
 """
@@ -100,12 +100,6 @@ def validate_rows(rows: DataFrame, what: str) -> None:
         raise InvalidRows(f"{what}: " + ", ".join(problems))
 
 
-def write_rows(store: HistoryStore, rows: DataFrame, run_id: int, codes: list[str], pending: list) -> None:
-    """Replace the run's rows of each of `codes` with the staged rows of that code."""
-    for code in codes:
-        store.write_stage(run_id, stage_of(code), rows.where(F.col("type") == code), pending)
-
-
 def _marks(snapshot: Snapshot, snap: int, run_id: int, code: str) -> DataFrame:
     return runs.high_water_marks(snapshot, snap).select(
         F.lit(run_id).cast("int").alias("id"), F.lit(code).alias("type"), "name", "value")
@@ -148,7 +142,7 @@ def _capture_states(spark: SparkSession, snapshot: Snapshot, store: HistoryStore
     _fix_totals(store, run_id, exact_totals, pending)
     rows = staged(census_rows(snapshot, states, run_id, exact_totals))
     validate_rows(rows, f"capture of run {run_id}")
-    write_rows(store, rows, run_id, [s.code for s in states], pending)
+    store.write_codes(run_id, [s.code for s in states], rows, pending)
     # Marks are two maxima per capture, 0 for an empty table: never NULL, never
     # repeated. They are written straight to their new version: nothing of the
     # capture is visible until the commit, so a failure here changes nothing.
@@ -225,7 +219,7 @@ def _write_differences(store: HistoryStore, run_id: int, censuses: DataFrame, re
         parts.append(_conform(diffs, family.name, run_id))
     rows = staged(_union(parts))
     validate_rows(rows, f"differences of run {run_id}")
-    write_rows(store, rows, run_id, list(DIFFERENCE_CODES), pending)
+    store.write_codes(run_id, list(DIFFERENCE_CODES), rows, pending)
 
 
 def capture_after(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id: int,

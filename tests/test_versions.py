@@ -13,7 +13,7 @@ from codecensus.plans.dependencies import read_dependency_table, refresh_depende
 from codecensus.sources import schemas
 from codecensus.sources.history import HistoryStore, stage_of
 from codecensus.sources.model import load_snapshot
-from codecensus.sources.versions import CommitLog, new_version, version_folder
+from codecensus.sources.finished import finish, new_version, newest, stored
 from tests import fixtures
 
 
@@ -26,25 +26,34 @@ def test_versions_sort_in_writing_order():
     assert names == sorted(names) and len(set(names)) == 50
 
 
+def _append(spark, root, value, done=True):
+    """Append a row to table t under a new version, and finish that unless the step dies before."""
+    version = new_version()
+    spark.createDataFrame([(value, version)], "a int, version bigint").write.mode("append") \
+        .partitionBy("version").parquet(f"{root}/t")
+    if done:
+        finish(spark, root, [("t", None, None, version)])
+
+
+def _current(spark, root):
+    rows = stored(spark, f"{root}/t", "a int, version bigint")
+    return [r.a for r in rows.join(newest(spark, root, "t"), "version").collect()]
+
+
 def test_a_second_write_adds_a_version_and_hides_the_first(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path / "store"))
-    first = log.write("t", spark.createDataFrame([(1,)], "a int"))
-    second = log.write("t", spark.createDataFrame([(2,)], "a int"))
-    assert os.path.isdir(first) and os.path.isdir(second)
-    assert len(_versions(tmp_path / "store" / "t")) == 2
-    assert log.current_folders("t") == [second]
-    fresh = CommitLog(spark, str(tmp_path / "store"))
-    assert fresh.current_folders("t") == [second]
-    assert [r.a for r in spark.read.parquet(*fresh.current_folders("t")).collect()] == [2]
-
-
-def test_an_uncommitted_write_stays_invisible(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path / "store"))
-    kept = log.write("t", spark.createDataFrame([(1,)], "a int"))
-    # A write that never reached its commit, as after a crash mid-job.
-    orphan = version_folder(str(tmp_path / "store" / "t"), new_version())
-    spark.createDataFrame([(9,)], "a int").write.parquet(orphan)
-    assert CommitLog(spark, str(tmp_path / "store")).current_folders("t") == [kept]
+    assert _current(spark, str(tmp_path)) == []
+    _append(spark, str(tmp_path), 1)
+    assert _current(spark, str(tmp_path)) == [1]
+    _append(spark, str(tmp_path), 2)
+    assert len(_versions(tmp_path / "t")) == 2
+    assert _current(spark, str(tmp_path)) == [2]
+
+
+def test_an_unfinished_write_stays_invisible(spark, tmp_path):
+    _append(spark, str(tmp_path), 1)
+    # A write that never got to its end, as after a crash mid-job.
+    _append(spark, str(tmp_path), 9, done=False)
+    assert _current(spark, str(tmp_path)) == [1]
 
 
 def _object_rows(spark, code, n):
