@@ -6,6 +6,7 @@ These values define the results: changing one changes which rows are counted.
 # Object type codes with a fixed meaning.
 JAVA_CLASS_TYPE = 100
 JAVA_METHOD_TYPE = 102
+PROJECT_TYPE = 900
 
 # Numeric property kinds (inftyp, infsubtyp) that the numeric census never measures.
 EXCLUDED_NUMERIC_KINDS = ((3, 0), (4, 0))
