@@ -1,8 +1,13 @@
+import math
+import random
+from itertools import combinations
+
+import pytest
 from tests.conftest import source
 
 from codecensus.llm import jobs
 from codecensus.llm.quality import fit_quality_model, quality_of
-from codecensus.llm.toxicity import fit_toxicity_model, toxicity_of
+from codecensus.llm.toxicity import fit_toxicity_model, text_terms, toxicity_of
 
 
 def held_out_rates(found, labels, label):
@@ -33,6 +38,34 @@ def test_pairs_of_terms_count_more_than_their_sum(spark):
     assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in found)
 
 
+@pytest.fixture(scope="module")
+def neutral_words(spark):
+    """Made-up texts that are toxic if they hold both or neither of two words, each of which is as common in either label."""
+    rng, rows = random.Random(5), []
+    for i in range(1200):
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        text = rng.choices([f"word{n}" for n in range(300)], k=30) + ["rude"] * first + ["folk"] * second
+        rows.append((i, " ".join(rng.sample(text, len(text))), int(first == second)))
+    return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+
+def test_pairs_of_words_that_tell_nothing_alone(neutral_words):
+    taught = neutral_words.where("doc_id < 800")
+    score = toxicity_of(fit_toxicity_model(taught.drop("toxic"), taught.drop("text")))
+    found = neutral_words.where("doc_id >= 800").select("toxic", score("text").alias("score")).collect()
+    assert sum((r["score"] >= 0.5) == bool(r["toxic"]) for r in found) > 0.98 * len(found)
+
+
+def test_toxicity_against_a_plain_sum_over_pairs(spark, neutral_words):
+    model = fit_toxicity_model(neutral_words.drop("toxic"), neutral_words.drop("text"))
+    place = {int(term): i for i, term in enumerate(model.terms)}
+    for text, found in neutral_words.limit(50).select("text", toxicity_of(model)("text")).collect():
+        own = [place[t] for t in text_terms(text.encode()).tolist() if t in place]
+        margin = model.bias + sum(float(model.weights[i]) for i in own)
+        margin += sum(float(model.factors[i] @ model.factors[j]) for i, j in combinations(own, 2))
+        assert found == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-4)
+
+
 def test_odd_texts_and_nothing_to_learn(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(4, 1, 0), (7, 0, 1), (10, None, 1), (None, 1, 1), (99, 1, 0)],
                                    "doc_id long, quality int, toxic int")
