@@ -1,9 +1,10 @@
 """Text quality by votes of the most similar labelled texts.
 
-Texts become vectors of style terms: which kinds of characters follow each
-other, and how often a word repeats the one before it. Latent semantic analysis
-of a labelled sample reduces them to a few dimensions, where cosine similarity
-finds the neighbours that vote.
+Texts become vectors of two groups of terms: their words, hashed, and their style,
+that is, which kinds of characters follow each other and how often a word repeats
+the one before it. Both groups weigh the same. Latent semantic analysis of a
+labelled sample reduces them to a few dimensions, where cosine similarity finds
+the neighbours that vote.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.llm.samples import labelled_sample, sampled_texts
-from codecensus.llm.text import utf8_values
+from codecensus.llm.text import hash_words, utf8_values, words
 
 # Character kinds: lower case and beyond ASCII, upper case, digits, blanks, other
 # control characters; each ASCII punctuation mark is a kind of its own.
@@ -32,18 +33,22 @@ KIND[48:58] = 2
 for place, mark in enumerate(string.punctuation):
     KIND[ord(mark)] = 5 + place
 REPEATED = KINDS * KINDS
-TERMS = REPEATED + 1
+STYLES = REPEATED + 1
+WORD_BITS = 12
+TERMS = STYLES + (1 << WORD_BITS)
 BLOCK = 1 << 20
 
 
-def style_terms(text: bytes) -> np.ndarray:
-    """How often each pair of character kinds, and each repeated word, occurs."""
+def text_terms(text: bytes) -> np.ndarray:
+    """How often each pair of character kinds, a repeated word, and each class of words occurs."""
     counts = np.zeros(TERMS, np.float32)
     for start in range(0, len(text), BLOCK):  # blocks overlap by a byte, so no pair is lost
         kinds = KIND[np.frombuffer(text, np.uint8)[max(0, start - 1):start + BLOCK]]
         counts[:REPEATED] += np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=REPEATED)
     tokens = text.split()
     counts[REPEATED] = sum(map(bytes.__eq__, tokens, tokens[1:]))
+    classes = (hash_words(words(text)) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    counts[STYLES:] = np.bincount(classes, minlength=1 << WORD_BITS)
     return counts
 
 
@@ -53,6 +58,20 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
     return np.divide(x, length, out=np.zeros_like(x), where=length > 0)
 
 
+def weighted(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Rows of length 1 in which style and words have equal parts."""
+    found = np.log1p(terms) * weights
+    return unit_rows(np.hstack([unit_rows(found[:, :STYLES]), unit_rows(found[:, STYLES:])]))
+
+
+def main_axes(x: np.ndarray, dimensions: int, steps: int = 12) -> np.ndarray:
+    """The directions in which the rows of `x` extend most, by repeated projection."""
+    axes = np.random.default_rng(7).normal(size=(x.shape[1], dimensions)).astype(np.float32)
+    for _ in range(steps):
+        axes = np.linalg.qr(x.T @ (x @ axes))[0]
+    return axes
+
+
 @dataclass
 class NeighbourModel:
     """Labelled texts in the latent space, and how to bring others there."""
@@ -67,27 +86,27 @@ class NeighbourModel:
     @classmethod
     def fit(cls, terms: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> NeighbourModel:
         weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
-        weighted = unit_rows(np.log1p(terms) * weights)
-        values, vectors = np.linalg.eigh(weighted.T @ weighted)
-        axes = np.ascontiguousarray(vectors[:, np.argsort(-values)[:dimensions]])
+        x = weighted(terms, weights)
+        axes = main_axes(x, dimensions)
         share = np.bincount(labels, minlength=2) / max(len(labels), 1)
         votes = (0.5 / np.maximum(share, 1e-9))[labels].astype(np.float32) if len(labels) else np.zeros(0, np.float32)
-        return cls(weights, axes, unit_rows(weighted @ axes), labels, votes, neighbours)
+        return cls(weights, axes, unit_rows(x @ axes), labels, votes, neighbours)
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         """For each row, the share of label 1 in its neighbours' votes.
 
         A vote weighs its similarity, and as much less as its label is frequent
-        in the sample. Without a similar neighbour the score is 0.5.
+        in the sample. Labelled texts that are as similar as the last neighbour vote
+        too. Without a similar neighbour the score is 0.5.
         """
         if not len(self.vectors):
             return np.full(len(terms), 0.5)
-        cosine = unit_rows(unit_rows(np.log1p(terms) * self.weights) @ self.axes) @ self.vectors.T
+        cosine = np.round(unit_rows(weighted(terms, self.weights) @ self.axes) @ self.vectors.T, 5)
         k = min(self.neighbours, len(self.vectors))
-        nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        vote = np.maximum(np.take_along_axis(cosine, nearest, 1), 0) ** 8 * self.votes[nearest]
-        total = vote.sum(1)
-        return np.divide((vote * self.labels[nearest]).sum(1), total, out=np.full(len(terms), 0.5), where=total > 0)
+        last = np.partition(cosine, -k, axis=1)[:, -k:-k + 1 or None]
+        near = np.where(cosine >= last, np.maximum(cosine, 0), 0)
+        vote = near ** 8 @ np.column_stack([self.votes, self.votes * self.labels])
+        return np.divide(vote[:, 1], vote[:, 0], out=np.full(len(terms), 0.5), where=vote[:, 0] > 0)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text",
@@ -99,7 +118,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
     """
     @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([style_terms(t).tobytes() for t in utf8_values(texts)], pa.binary())
+        return pa.array([text_terms(t).tobytes() for t in utf8_values(texts)], pa.binary())
 
     sample = labelled_sample(labels, key, label, per_label)
     rows = sampled_texts(docs, sample, key, text).select(terms("text").alias("x"), "label").toArrow()
@@ -115,7 +134,7 @@ def quality_of(model: NeighbourModel, block: int = 256) -> Callable[[str], Colum
     """
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = [model.score(np.array([style_terms(t) for t in utf8_values(texts.slice(start, block))]))
+        scores = [model.score(np.array([text_terms(t) for t in utf8_values(texts.slice(start, block))]))
                   for start in range(0, len(texts), block)]
         return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 

@@ -2,10 +2,11 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from tests.conftest import source
 
-from codecensus.llm import jobs
+from codecensus.llm import jobs, quality
 from codecensus.llm.quality import fit_quality_model, quality_of
 from codecensus.llm.toxicity import fit_toxicity_model, text_terms, toxicity_of
 
@@ -38,6 +39,33 @@ def test_pairs_of_terms_count_more_than_their_sum(spark):
     assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in found)
 
 
+@pytest.fixture(scope="module")
+def two_vocabularies(spark):
+    """Made-up texts whose words have one length and form, but come from an advertiser's list if quality is 0."""
+    rng = random.Random(3)
+    made = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(size)] for size in (60, 400)]
+    return spark.createDataFrame([(i, " ".join(rng.choices(made[i % 2], k=40)), i % 2) for i in range(900)],
+                                 "doc_id long, text string, quality int")
+
+
+def test_quality_by_vocabulary_alone(two_vocabularies):
+    taught = two_vocabularies.where("doc_id < 500")
+    score = quality_of(fit_quality_model(taught.drop("quality"), taught.drop("text")))
+    found = two_vocabularies.where("doc_id >= 500").select("quality", score("text").alias("score")).collect()
+    assert sum((r["score"] >= 0.5) == bool(r["quality"]) for r in found) > 0.97 * len(found)
+
+
+def test_quality_against_a_plain_vote(two_vocabularies):
+    model = fit_quality_model(two_vocabularies.drop("quality"), two_vocabularies.drop("text"))
+    for text, found in two_vocabularies.limit(50).select("text", quality_of(model)("text")).collect():
+        own = quality.weighted(quality.text_terms(text.encode())[None], model.weights)[0] @ model.axes
+        cosines = [round(float(own @ v / np.linalg.norm(own)), 5) for v in model.vectors]
+        last = sorted(cosines)[-model.neighbours]
+        votes = [(c ** 8 * vote, label) for c, vote, label in zip(cosines, model.votes, model.labels, strict=True)
+                 if c >= max(last, 0)]
+        assert found == pytest.approx(sum(v for v, label in votes if label) / sum(v for v, _ in votes), abs=0.02)
+
+
 @pytest.fixture(scope="module")
 def neutral_words(spark):
     """Made-up texts that are toxic if they hold both or neither of two words, each of which is as common in either label."""
