@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codecensus.operators import churn, hotspots, impact, value_drift
+from codecensus.operators import churn, hotspots, impact, object_changes, value_drift
 from codecensus.plans import reports
 from codecensus.sources import schemas
 from codecensus.sources.model import load_snapshot
@@ -77,3 +77,9 @@ def numeric_value_drift(spark: SparkSession, source: str) -> DataFrame:
 def drift_hotspots(spark: SparkSession, source: str) -> DataFrame:
     """The few slices by project, language and type in which most object changes lie."""
     return hotspots.drift_hotspots(_both(spark, source, schemas.OBJECT_TABLES))
+
+
+def upgrade_object_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Every object that was added, removed or altered, and in which respects."""
+    tables = (*schemas.SCOPE_TABLES, "objdsc", "objinf", "acc")
+    return object_changes.object_changes(_both(spark, source, tables))
