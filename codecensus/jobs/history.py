@@ -7,6 +7,8 @@ history. The before state is snapshot 0 and the after state snapshot 1.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ DRIFT_COLUMNS = ["id", "census", "type", "object_type", "prop_type", "prop_sub_t
 
 VERSION = ("sys_package_version",)
 
+# The before snapshot was extracted on the day before; rows that came later are late.
+FIRST_EXTRACT_END = datetime(2026, 3, 3, tzinfo=UTC)
+
 
 def _extracts(spark: SparkSession, source: str, snap: int) -> Snapshot:
     return load_snapshot(spark, source, snap, schemas.CENSUS_TABLES)
@@ -43,6 +48,14 @@ def upgrade_before_capture(spark: SparkSession, source: str, store: str | None =
     return plan.read_run(history, run_id)
 
 
+def restated_before_capture(spark: SparkSession, source: str, store: str | None = None,
+                            until: datetime = FIRST_EXTRACT_END) -> DataFrame:
+    """Open a run with the rows extracted up to `until`, redo it with all rows, and return the figures that changed."""
+    history, extracts = _store(spark, store), _extracts(spark, source, 0)
+    run_id = plan.before(spark, extracts.until(until), history, snap=0)
+    return plan.restate_before(spark, extracts, history, run_id)
+
+
 def census_capture(spark: SparkSession, source: str, run_id: int = 1, code: str = BEFORE,
                    snap: int = 0, store: str | None = None) -> DataFrame:
     """Store one capture of snapshot `snap` under (run_id, code); return its rows."""

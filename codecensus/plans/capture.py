@@ -6,6 +6,7 @@
 * `before` opens a new run and captures 'B'.
 * `after` finds the run of the current base version, captures 'A' and 'M' in one
   pass over the snapshot, and rebuilds the run's difference rows.
+* `restate_before` redoes 'B' with rows that arrived late, and reports what changed.
 * `compare` rebuilds a run's difference rows from its stored censuses alone.
 
 Every capture is computed as one Spark plan (the scope is shuffled once and
@@ -192,6 +193,29 @@ def before(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, snap: i
     return run_id
 
 
+def restate_before(spark: SparkSession, snapshot: Snapshot, store: HistoryStore, run_id: int,
+                   snap: int = 0, exact_totals: bool = False) -> DataFrame:
+    """Redo run `run_id`'s before capture, once late rows have arrived, and return what had been wrong.
+
+    The 'B' censuses and marks are replaced; the run keeps its id and tag. One row
+    per group of objects, properties or static links whose stored value or total
+    changed, with the old and the new figures. A group that one side lacks has 0
+    there; only numeric properties have totals.
+    """
+    families = [family for family in schemas.FAMILIES if family is not schemas.DYNAMIC_LINK]
+    group = ["census", *dict.fromkeys(column for family in families for column in family.key)]
+    old = staged(read_run(store, run_id, [BEFORE], families), "old_figures").withColumn("side", F.lit("old"))
+    capture(spark, snapshot, store, run_id, BEFORE, snap, exact_totals)
+    new = read_run(store, run_id, [BEFORE], families).withColumn("side", F.lit("new"))
+    figures = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col(measure))), F.lit(0)).alias(f"{side}_{measure}")
+               for measure in ("value", "total") for side in ("old", "new")]
+    has_total = F.col("census") == schemas.NUMERIC_PROPERTY.name
+    return (old.unionByName(new).groupBy(*group).agg(*figures)
+            .where("old_value <> new_value OR old_total <> new_total")
+            .select(*group, "old_value", "new_value",
+                    *(F.when(has_total, F.col(c)).alias(c) for c in ("old_total", "new_total"))))
+
+
 def compare(spark: SparkSession, store: HistoryStore, run_id: int, removed_links: bool = False,
             diff_dynamic_links: bool = False) -> DataFrame:
     """Rebuild run `run_id`'s difference rows from its stored B, A and M censuses.

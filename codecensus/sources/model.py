@@ -14,7 +14,8 @@ comparison of two states reads every extract once rather than once per state.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs, parquet
@@ -134,6 +135,12 @@ class Snapshot:
     objdscref: DataFrame | None = None
     csv_linktype: DataFrame | None = None
 
+    def until(self, moment: datetime) -> Snapshot:
+        """The rows extracted up to `moment`; tables that don't say when stay whole."""
+        tables = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "snaps"}
+        return replace(self, **{name: rows.where(F.col("extracted_at") <= F.lit(moment)) for name, rows in tables.items()
+                                if rows is not None and "extracted_at" in rows.columns})
+
     # -- deduplicated projections used by the operators ---------------------
 
     def keys(self) -> DataFrame:
