@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codecensus.operators import link_graph
+from codecensus.operators import communities, link_graph
 from codecensus.sources import schemas
 from codecensus.sources.model import Snapshot, load_snapshot
 
@@ -31,3 +31,8 @@ def central_objects(spark: SparkSession, source: str, snap: int = 1) -> DataFram
 def object_triangles(spark: SparkSession, source: str, snap: int = 1) -> DataFrame:
     """Triangles of linked objects by their types, which shows where tight clusters form."""
     return link_graph.object_triangles(_graph(spark, source, snap), snap)
+
+
+def link_communities(spark: SparkSession, source: str, snap: int = 1) -> DataFrame:
+    """Groups of closely linked objects, and whether the project that owns most of a group owns each of its objects."""
+    return communities.link_communities(_graph(spark, source, snap), snap)
