@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ def test_impact_takes_the_shortest_way_through_cycles(spark, tmp_path):
     assert got == {1: 0, 2: 1, 3: 2, 4: 2}
 
 
+def test_restating_without_late_rows_changes_nothing(spark, upgrade, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    changed = history.restated_before_capture(spark, upgrade, str(tmp_path / "history"), until=datetime(2100, 1, 1, tzinfo=UTC))
+    assert changed.collect() == []
+    assert [r["id"] for r in store.runs().collect()] == [1]
+    marks = {r["name"]: r["value"] for r in store.marks().where("id = 1 AND type = 'B'").collect()}
+    assert marks == {name: value for _, code, name, value in fixtures.UPGRADE_MARKS if code == "B"}
+
+
 def test_a_run_keeps_one_totals_mode(spark, upgrade, tmp_path):
     rows = history.upgrade_exact_totals(spark, upgrade, str(tmp_path / "history"))
     totals = {(r.type, r.object_type): r.total for r in rows.where("census = 'numeric_property' AND prop_type = 5")
