@@ -1,23 +1,26 @@
 """The graph that links form between scoped objects, and what can be read from its shape.
 
-Links are followed in steps, and every few steps the state is written to the
-shared folder, which cuts the lineage and lets joins be planned by measured size.
-The number of steps grows with the longest shortest path, not with the number of
-objects. No step gathers an object's links in one place: states travel along the
-links and are reduced where they start as well as where they arrive.
+Links are followed in steps. They are dealt out once by the object that a step starts
+from, so a step only moves what it tells the objects at the other end, and that
+is reduced where it starts as well as where it arrives. Every few steps the state is
+written to the shared folder, which cuts the lineage. The number of steps grows with
+the longest shortest path, not with the number of objects.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from codecensus.operators.scope import State, stored_scope
 from codecensus.session import staged
 from codecensus.sources.model import Snapshot
 
 # Steps that one job takes before its result is written and compared.
-HOPS = 2
+HOPS = 4
+# Links that lead nowhere are dropped again as long as that leaves less than this part of them.
+WORTHWHILE = 0.9
 
 
 def graph_nodes(snapshot: Snapshot, snap: int) -> DataFrame:
@@ -39,6 +42,24 @@ def total(rows: DataFrame, *columns: str):
     return rows.agg(F.sum(sum((F.col(c).cast("decimal(38,0)") for c in columns), F.lit(0)))).first()[0]
 
 
+def dealt(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows dealt out and sorted by `columns`, held by the executors: joins on these move and sort only the other side."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *columns).sortWithinPartitions(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def between_others(links: DataFrame) -> DataFrame:
+    """The links without most of those that no other link leads to or leads on from, as these are on no circle."""
+    count, before = links.count(), None
+    while count and (before is None or count < WORTHWHILE * before):
+        reached = links.select("graph", F.col("target").alias("source")).distinct()
+        left = links.select("graph", F.col("source").alias("target")).distinct()
+        links = staged(links.join(reached, ["graph", "source"], "left_semi").join(left, ["graph", "target"], "left_semi"),
+                       "links")
+        before, count = count, links.count()
+    return links
+
+
 def least_behind(links: DataFrame) -> DataFrame:
     """(graph, node, label): the least node that leads to each node, itself included.
 
@@ -46,17 +67,22 @@ def least_behind(links: DataFrame) -> DataFrame:
     along the links, each node first takes over the label of its label. That makes
     long ways short.
     """
-    nodes = links.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels, before = staged(nodes.withColumn("label", F.col("node")), "labels"), None
-    while before != (before := total(labels, "label")):
+    nodes = staged(links.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct(), "nodes")
+    # Over a link to itself, each node tells itself its own label; to others, it only tells a new one.
+    ways = dealt(links.union(nodes.select("graph", "node", "node")), "graph", "source")
+    itself = F.col("source") == F.col("target")
+    labels = nodes.select("graph", "node", F.col("node").alias("label"), F.lit(True).alias("new"))
+    while not labels.where("new").isEmpty():
         further = labels.where("node <> label").select("graph", F.col("node").alias("label"), F.col("label").alias("further"))
         labels = (labels.join(further, ["graph", "label"], "left")
-                  .select("graph", "node", F.coalesce("further", "label").alias("label")))
+                  .select("graph", F.col("node").alias("source"), F.coalesce("further", "label").alias("label"),
+                          (F.col("new") | F.isnotnull("further") & (F.col("further") < F.col("label"))).alias("new")))
         for _ in range(HOPS):
-            moved = links.join(labels.withColumnRenamed("node", "source"), ["graph", "source"])
-            labels = labels.union(moved.select("graph", "target", "label")).groupBy("graph", "node").agg(
-                F.min("label").alias("label"))
-        labels = staged(labels, "labels")
+            told = ways.join(labels, ["graph", "source"]).where(F.col("new") | itself)
+            labels = (told.groupBy("graph", "target").agg(F.min("label").alias("label"), F.min(F.when(itself, F.col("label"))).alias("own"))
+                      .select("graph", F.col("target").alias("source"), "label", (F.col("label") < F.col("own")).alias("new")))
+        labels = staged(labels.withColumnRenamed("source", "node"), "labels")
+    ways.unpersist()
     return labels
 
 
@@ -69,7 +95,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     Of the other nodes, only those that agree in both labels can still belong
     together, so all other links are dropped, and what is left is labelled again.
     """
-    links, found = staged(links.where("source <> target").distinct(), "links"), None
+    links, found = between_others(staged(links.where("source <> target").distinct(), "links")), None
     while found is None or not links.isEmpty():
         # Turned round, the links are further graphs beside their own, so one pass finds both labels.
         turned = links.select(F.concat(F.lit("<"), "graph"), "target", "source")
@@ -83,8 +109,8 @@ def strong_components(links: DataFrame) -> DataFrame:
         waiting = labels.where("behind <> ahead")
         start = waiting.select("graph", F.col("node").alias("source"), "behind", "ahead")
         end = waiting.select("graph", F.col("node").alias("target"), "behind", "ahead")
-        links = staged(links.join(start, ["graph", "source"]).join(end, ["graph", "target", "behind", "ahead"])
-                       .select("graph", "source", "target"), "links")
+        links = between_others(staged(links.join(start, ["graph", "source"]).join(end, ["graph", "target", "behind", "ahead"])
+                                      .select("graph", "source", "target"), "links"))
     sizes = found.groupBy("graph", "component").count().where("count > 1").drop("count")
     return staged(found.join(sizes, ["graph", "component"]).select("graph", "node", "component"), "components")
 

@@ -117,6 +117,14 @@ def test_central_objects(spark, scale):
     assert abs(sum(r.centrality for r in got) - 1) < 1e-9
 
 
+def test_links_beside_circles_are_dropped_before_any_search(spark):
+    # A circle, with objects that only link to it or are only linked from it.
+    circle = {(1, 2), (2, 3), (3, 1)}
+    ends = [*circle, *((i, 1) for i in range(10, 40)), *((2, i) for i in range(40, 70))]
+    links = spark.createDataFrame([("x", a, b) for a, b in ends], "graph string, source bigint, target bigint")
+    assert {(r.source, r.target) for r in link_graph.between_others(links).collect()} == circle
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_object_triangles(spark, scale):
     types, links = plain_graph(source(scale), 1)
