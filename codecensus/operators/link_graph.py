@@ -184,28 +184,43 @@ def central_objects(snapshot: Snapshot, snap: int = 1, follow: float = 0.85, tol
     centrality is how often they are at the object. Parallel links count once.
 
     Starting anew adds the same to every object, so it's enough to sum up where
-    walks from each object lead and to divide by the total. The sums only grow. What
-    a further step adds shrinks by `follow` at least, which bounds all that is still
-    missing; the steps go on until that is within half of `tolerance` of the smallest value.
+    walks from each object lead and to divide by the total. The sums only grow. Once
+    every object gains less than in the steps before, by some factor at least, that
+    factor bounds what it is still to gain. So does what all objects gain together, which
+    shrinks by `follow` in each step. The steps go on until one of the bounds is within half
+    of `tolerance` of each object's value.
     """
     nodes = graph_nodes(snapshot, snap)
-    count = nodes.count()
-    if not count:
-        return nodes.withColumn("centrality", F.lit(0.0))
     links = staged(links_between(snapshot, snap, nodes), "links")
     uses = links.groupBy("idclr").agg(F.count("*").alias("uses"))
-    links = staged(links.join(uses, "idclr").select(F.col("idclr").alias("idkey"), "idcle",
-                                                    (follow / F.col("uses")).alias("share")), "links")
-    start = nodes.select("idkey", F.lit(1 / count).alias("value"))
-    value, reached, missing = start, 1.0, 1.0
-    while missing > tolerance / 2 / count:
+    ways = dealt(links.join(uses, "idclr").select(F.col("idclr").alias("idkey"), "idcle",
+                                                  (follow / F.col("uses")).alias("share")), "idkey")
+    # What each object has received from others, beside the 1 that it starts with, and what of it came last.
+    sums, missing = nodes.select("idkey", F.lit(0.0).alias("received"), F.lit(0.0).alias("gain")).limit(0), 1.0
+    while missing > tolerance / 2:
+        after = sums.select("idkey", "received")
         for _ in range(HOPS):
-            passed = links.join(value, "idkey").select("idcle", F.col("share") * F.col("value"))
-            value = start.union(passed).groupBy("idkey").agg(F.sum("value").alias("value"))
-        value = staged(value, "values")
-        before, reached = reached, value.agg(F.sum("value")).first()[0]
-        missing = (reached - before) * follow ** HOPS / (1 - follow ** HOPS)
-    return nodes.join(value, "idkey").select("idkey", "objtyp", (F.col("value") / reached).alias("centrality"))
+            passed = F.col("share") * (1 + F.coalesce("received", F.lit(0.0)))
+            after = (ways.join(after, "idkey", "left").groupBy(F.col("idcle").alias("idkey"))
+                     .agg(F.sum(passed).alias("received")))
+        gain = F.col("received") - F.coalesce("before", F.lit(0.0))
+        # Below this part of a sum, a gain is a matter of rounding.
+        gain = F.when(gain > 1e-12 * F.col("received"), gain).otherwise(0.0)
+        earlier = sums.select("idkey", F.col("received").alias("before"), F.col("gain").alias("earlier"))
+        sums = staged(after.join(earlier, "idkey", "left").select("idkey", "received", gain.alias("gain"), "earlier"), "sums")
+        slower = F.when(F.col("earlier") > 0, F.col("gain") / F.col("earlier")).otherwise(float("inf"))
+        factor, most, together = sums.where("gain > 0").agg(
+            F.max(slower), F.max(F.col("gain") / (1 + F.col("received"))), F.sum("gain")).first()
+        if factor is None:
+            break
+        missing = together * follow ** HOPS / (1 - follow ** HOPS)
+        if factor < 1:
+            missing = min(missing, most * factor / (1 - factor))
+    ways.unpersist()
+    values = staged(nodes.join(sums, "idkey", "left").select("idkey", "objtyp", (1 + F.coalesce("received", F.lit(0.0)))
+                                                             .alias("value")), "values")
+    whole = values.agg(F.sum("value")).first()[0]
+    return values.select("idkey", "objtyp", (F.col("value") / F.lit(whole)).alias("centrality"))
 
 
 def object_triangles(snapshot: Snapshot, snap: int = 1) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from codecensus.jobs import structure
 from codecensus.operators import link_graph
+from codecensus.sources.model import Snapshot
 from tests.conftest import duck, rows_of, source
 
 SCALES = ["sf0.001", "odd"]
@@ -125,6 +126,29 @@ def test_links_beside_circles_are_dropped_before_any_search(spark):
     assert {(r.source, r.target) for r in link_graph.between_others(links).collect()} == circle
 
 
+def writes_of(monkeypatch, job):
+    """The tables that a job writes on its way, by name, and its rows."""
+    names = []
+    with monkeypatch.context() as patch:
+        staged = link_graph.staged
+        patch.setattr(link_graph, "staged", lambda rows, name="staged": names.append(name) or staged(rows, name))
+        rows = job().collect()
+    return names, rows
+
+
+def test_steps_to_a_centrality_do_not_grow_with_objects_that_change_nothing(spark, monkeypatch):
+    def snapshot(objects):
+        ids = spark.range(1, objects + 1)
+        links = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "idclr bigint, idcle bigint")
+        return Snapshot((1,), code_keys=ids.selectExpr("id as idkey", "1 as snap", "5 as objtyp"),
+                        objpro=ids.selectExpr("id as idobj", "1 as snap", "1L as idpro", "0 as prop"),
+                        acc=links.selectExpr("*", "1 as snap", "0 as accknd"))
+
+    few, _ = writes_of(monkeypatch, lambda: link_graph.central_objects(snapshot(10), 1))
+    many, rows = writes_of(monkeypatch, lambda: link_graph.central_objects(snapshot(200_000), 1))
+    assert few == many and len(rows) == 200_000
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_object_triangles(spark, scale):
     types, links = plain_graph(source(scale), 1)
