@@ -37,11 +37,6 @@ def links_between(snapshot: Snapshot, snap: int, nodes: DataFrame, *columns: str
     return links
 
 
-def total(rows: DataFrame, *columns: str):
-    """The sum of the columns over all rows, which tells whether a step has changed any of them."""
-    return rows.agg(F.sum(sum((F.col(c).cast("decimal(38,0)") for c in columns), F.lit(0)))).first()[0]
-
-
 def dealt(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows dealt out and sorted by `columns`, held by the executors: joins on these move and sort only the other side."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -149,12 +144,18 @@ def layers_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
     lower = parts.select(F.col("idkey").alias("idcle"), F.col("part").alias("part"))
     steps = staged(links.join(upper, "idclr").join(lower, "idcle").where("upper <> part").select("upper", "part").distinct(),
                    "steps")
-    layers, before = staged(parts.select("part", F.lit(0).alias("layer")).distinct(), "layers"), None
-    while before != (before := total(layers, "layer")):
+    layers = staged(parts.select("part", F.lit(0).alias("layer"), F.lit(True).alias("new")).distinct(), "layers")
+    # Over a step to itself, each part tells itself its own layer; to others, it only tells a new one.
+    ways = dealt(steps.union(layers.select("part", "part")), "part")
+    itself = F.col("upper") == F.col("part")
+    while not layers.where("new").isEmpty():
         for _ in range(HOPS):
-            above = steps.join(layers, "part").select("upper", F.col("layer") + 1)
-            layers = layers.union(above).groupBy("part").agg(F.max("layer").alias("layer"))
+            told = ways.join(layers, "part").where(F.col("new") | itself)
+            own = F.when(itself, F.col("layer"))
+            layers = (told.groupBy("upper").agg(F.max(F.coalesce(own, F.col("layer") + 1)).alias("layer"), F.max(own).alias("own"))
+                      .select(F.col("upper").alias("part"), "layer", (F.col("layer") > F.col("own")).alias("new")))
         layers = staged(layers, "layers")
+    ways.unpersist()
     return parts.join(layers, "part").select("idkey", "objtyp", "layer")
 
 

@@ -149,6 +149,14 @@ def test_steps_to_a_centrality_do_not_grow_with_objects_that_change_nothing(spar
     assert few == many and len(rows) == 200_000
 
 
+def test_layers_of_a_chain_take_few_writes(spark, monkeypatch):
+    nodes = spark.range(13).selectExpr("id as idkey", "5 as objtyp")
+    links = spark.range(12).selectExpr("id + 1 as idclr", "id as idcle")
+    names, rows = writes_of(monkeypatch, lambda: link_graph.layers_of(nodes, links))
+    assert {r.idkey: r.layer for r in rows} == {i: i for i in range(13)}
+    assert names.count("layers") <= 5
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_object_triangles(spark, scale):
     types, links = plain_graph(source(scale), 1)
