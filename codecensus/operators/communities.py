@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.operators.link_graph import graph_nodes, links_between
+from codecensus.operators.link_graph import dealt, graph_nodes, links_between
 from codecensus.session import staged
 from codecensus.sources.model import Snapshot
 
@@ -30,30 +30,34 @@ def communities(pairs: DataFrame, least_gain: float = 0.001) -> tuple[DataFrame,
     degrees = pairs.groupBy("node").agg(F.sum("weight").alias("degree"))
     state = staged(degrees.withColumn("community", F.col("node")), "communities")
     whole = state.agg(F.sum("degree")).first()[0]
+    ways = dealt(pairs.join(state, "node").select("other", "node", "degree", "weight"), "other")
     best, best_score, waited, step = state, float("-inf"), 0, 0
     while whole and waited < 2:
-        totals = state.groupBy("community").agg(F.sum("degree").alias("total"))
-        places = state.select(F.col("node").alias("other"), "community")
+        totals = staged(state.groupBy("community").agg(F.sum("degree").alias("total")), "totals")
+        places = staged(state.join(totals, "community").select("node", "degree", "community", "total"), "places")
+        there = places.select(F.col("node").alias("other"), "community", "total")
         # A row without weight lets every node also consider the community that it is in.
-        offers = (pairs.join(places, "other").select("node", "community", "weight")
-                  .union(state.select("node", "community", F.lit(0)))
-                  .groupBy("node", "community").agg(F.sum("weight").alias("weight")))
-        own = state.select("node", "degree", F.col("community").alias("own"))
-        offers = staged(offers.join(own, "node").join(totals, "community"), "offers")
-        inside = offers.where("community = own").agg(F.sum("weight")).first()[0]
+        offers = (ways.join(there, "other").select("node", "degree", "community", "total", "weight", F.lit(False).alias("stays"))
+                  .union(places.select("*", F.lit(0), F.lit(True)))
+                  .groupBy("node", "degree", "community", "total")
+                  .agg(F.sum("weight").alias("weight"), F.max("stays").alias("stays")))
+        stays = F.col("stays")
+        others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
+        gain = F.col("weight") - F.col("degree") * others / whole
+        moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(MOVING)) == 0
+        choice = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), (-F.col("community")).alias("least")))
+        moved = staged(offers.where(moves | stays).groupBy("node", "degree")
+                       .agg(choice.alias("choice"), F.sum(F.when(stays, F.col("weight"))).alias("inside"))
+                       .select("node", "degree", (-F.col("choice.least")).alias("community"), "inside"), "communities")
+        inside = moved.agg(F.sum("inside")).first()[0]
         by_chance = totals.agg(F.sum((F.col("total") / whole) ** 2)).first()[0]
         score = inside / whole - by_chance
         waited = 0 if score >= best_score + least_gain else waited + 1
         if score > best_score:
             best, best_score = state, score
-        stays = F.col("community") == F.col("own")
-        others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("weight") - F.col("degree") * others / whole
-        moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(MOVING)) == 0
-        choice = F.max(F.when(moves | stays, F.struct(gain.alias("gain"), stays.alias("stays"), (-F.col("community")).alias("least"))))
-        state = staged(offers.groupBy("node", "degree").agg(choice.alias("choice"))
-                       .select("node", "degree", (-F.col("choice.least")).alias("community")), "communities")
+        state = moved.drop("inside")
         step += 1
+    ways.unpersist()
     return best.select("node", "community"), max(best_score, 0.0)
 
 

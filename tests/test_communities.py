@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from codecensus.jobs import structure
+from codecensus.operators import communities as module
 from codecensus.operators.communities import communities
 from tests.conftest import source
 from tests.test_link_graph import plain_graph
@@ -27,6 +28,16 @@ def test_dense_groups_with_few_links_between(spark):
     assert communities(pairs.limit(0))[0].collect() == []
 
 
+def test_steps_write_objects_but_no_links(spark, monkeypatch):
+    # A star of 40 objects: each table that a step writes has a row for each object at most.
+    written, staged = [], module.staged
+    monkeypatch.setattr(module, "staged", lambda rows, name="staged": written.append(staged(rows, name)) or written[-1])
+    pairs = spark.createDataFrame([(a, b, 1) for i in range(1, 40) for a, b in ((0, i), (i, 0))],
+                                  "node bigint, other bigint, weight bigint")
+    communities(pairs)
+    assert max(table.count() for table in written) == 40
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_communities_of_an_extract(spark, scale):
     types, links = plain_graph(source(scale), 1)
