@@ -23,20 +23,26 @@ def trait(kind: str, *columns: str) -> Column:
 
 
 def object_traits(snapshot: Snapshot, before: int, after: int) -> DataFrame:
-    """(snap, objtyp, idkey, trait), each once, of the objects that only one of the two snapshots has."""
+    """(snap, objtyp, idkey, trait), each once, of the objects that only one of the two snapshots has.
+
+    Very many links can share one end, and adaptive execution splits their join only
+    once it is very large. So the objects are hashed here and the links pass by them:
+    a task needs memory for its part of the objects alone.
+    """
     scope = stored_scope(snapshot, [State("S", before), State("S", after)]).select(*OBJECT)
     sides = scope.groupBy("idkey").agg(F.count_distinct("snap").alias("snaps"))
-    kept = staged(sides.where("snaps = 2").select("idkey"), "kept")
-    single = staged(scope.join(sides.where("snaps = 1"), "idkey").select(*OBJECT), "single")
+    kept = staged(sides.where("snaps = 2").select("idkey"), "kept").hint("shuffle_hash")
+    single = staged(scope.join(sides.where("snaps = 1"), "idkey").select(*OBJECT), "single").hint("shuffle_hash")
 
     links, parts = snapshot.acc.where("accknd = 0"), []
     for role, own, other in (("caller", "idclr", "idcle"), ("callee", "idcle", "idclr")):
-        known = links.join(kept.withColumnRenamed("idkey", other), other, "left_semi")
-        parts.append(known.select("snap", F.col(own).alias("idkey"), trait(role, "acctyplo", "acctyphi", other)))
+        ends = links.select("snap", F.col(own).alias("idkey"), "acctyplo", "acctyphi", other).join(single, ["snap", "idkey"])
+        known = ends.join(kept.withColumnRenamed("idkey", other), other, "left_semi")
+        parts.append(known.select(*OBJECT, trait(role, "acctyplo", "acctyphi", other)))
     for kind, rows in (("text", snapshot.objdsc), ("number", snapshot.objinf)):
-        parts.append(rows.select("snap", F.col("idobj").alias("idkey"), trait(kind, "inftyp", "infsubtyp", "infval")))
-    rows = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
-    return rows.distinct().join(single, ["snap", "idkey"]).select(*OBJECT, "trait")
+        properties = rows.select("snap", F.col("idobj").alias("idkey"), trait(kind, "inftyp", "infsubtyp", "infval"))
+        parts.append(properties.join(single, ["snap", "idkey"]).select(*OBJECT, "trait"))
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3]).distinct()
 
 
 def renamed_objects(snapshot: Snapshot, before: int = 0, after: int = 1, least: float = 0.7) -> DataFrame:

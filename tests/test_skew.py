@@ -11,6 +11,8 @@ from collections import Counter
 import pytest
 
 from codecensus.jobs import censuses
+from codecensus.operators import renames
+from codecensus.sources.model import load_snapshot
 from tests import fixtures
 
 N_OBJECTS = 600
@@ -82,3 +84,20 @@ def test_hot_callee_and_hot_object_counts_are_exact(spark, skew_conf, tmp_path):
     got_props = {(r["object_type"], r["prop_type"], r["prop_sub_type"]): r["value"]
                  for r in censuses.string_property_census(spark, src).collect()}
     assert got_props == dict(expected_props)
+
+
+def test_links_of_a_hot_callee_pass_by_without_being_sorted(spark, skew_conf, tmp_path):
+    callers = range(100, 400)
+    old, new = [(i, 102, f"o{i}") for i in callers], [(i + 1000, 102, f"o{i}") for i in callers]
+    before, after = ([(i, i, HOT, 1, 0, 0, 0) for i, _, _ in rows] for rows in (old, new))
+    tables = {"code_keys": ([(HOT, 100, "log")], old, new),
+              "objpro": ([(HOT, 1, 0)], [(i, 1, 0) for i, _, _ in old], [(i, 1, 0) for i, _, _ in new]),
+              "acc": ([], before * 2, after), "objdsc": ([], [], []), "objinf": ([], [], [])}
+    src = fixtures.write_snapshots(spark, str(tmp_path / "hot"), tables, {})
+    traits = renames.object_traits(load_snapshot(spark, src, (0, 1), tables), 0, 1)
+    plan = traits._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    rows = traits.collect()
+    assert Counter((r.snap, r.objtyp, r.idkey) for r in rows) == Counter(
+        [(0, 102, i) for i, _, _ in old] + [(1, 102, i) for i, _, _ in new])
+    assert len({r.trait for r in rows}) == 1
