@@ -41,8 +41,10 @@ def start_unassigned_objects(spark: SparkSession, source: str, out: str, checkpo
     keep_state_on_disk(spark)
     objects = _objects(extract_stream(spark, source, "code_keys")).withWatermark("extracted_at", "0 seconds")
     members = _members(extract_stream(spark, source, "objpro")).withWatermark("joined_at", "0 seconds")
-    waiting = objects.dropDuplicates().join(members.dropDuplicates(), _in_time(), "left_outer")
-    return (waiting.where("idobj IS NULL").select("idkey", "snap", "objtyp", "extracted_at").writeStream.format("parquet")
+    # Repeated rows change nothing in the join, so only the few objects that it reports are compared with each other.
+    reported = (objects.join(members, _in_time(), "left_outer").where("idobj IS NULL")
+                .select("idkey", "snap", "objtyp", "extracted_at").dropDuplicates())
+    return (reported.writeStream.format("parquet")
             .option("checkpointLocation", checkpoint or f"{out.rstrip('/')}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start(f"{out.rstrip('/')}/rows"))
 
