@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 
 import numpy as np
 import sentencepiece
@@ -7,7 +8,7 @@ import tiktoken
 from tests.conftest import source
 
 from codecensus.llm import jobs
-from codecensus.llm.byte_bpe import ByteBpe, bpe_encoded, bpe_text, read_ranks
+from codecensus.llm.byte_bpe import ByteBpe, MergeTable, bpe_encoded, bpe_text, read_ranks
 from codecensus.llm.token_counts import PieceCounter, token_count
 
 RANKS = jobs.tokenizer_file(jobs.BPE_RANKS, None)
@@ -48,6 +49,41 @@ def test_byte_tokens_like_the_library(spark):
         assert r["decoded_sha256"] == hashlib.sha256(texts[r["doc_id"]].encode()).hexdigest()
 
 
+def test_merges_of_small_vocabularies_like_the_library():
+    """Made-up tokens in random order, so that merges often form pairs that come before them."""
+    rng = random.Random(5)
+    for letters in ("a", "ab", "abc") * 40:
+        tokens = set()
+        for _ in range(12):
+            tokens.add("".join(rng.choices([*letters, *sorted(tokens)], k=2))[:12])
+        tokens = rng.sample(sorted(tokens), k=len(tokens))
+        ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *map(str.encode, tokens)])}
+        library = tiktoken.Encoding("test", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
+        words = ["".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(100)]
+        words = [word for word in words if word not in tokens]  # the library doesn't merge these
+        found = MergeTable(ranks).replay([word.encode() for word in words])
+        ids = [part.tolist() for part in np.split(found.values, found.starts[1:])]
+        assert ids == [library.encode_ordinary(word) for word in words]
+
+
+def test_new_words_are_merged_together():
+    """The Python calls for each new word don't grow with its length or merges."""
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(20_000))
+    bpe, calls = ByteBpe(RANKS, jobs.BPE_PATTERN), 0
+
+    def count(frame, event, argument):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        bpe.encode([text])
+    finally:
+        sys.setprofile(None)
+    assert calls < 20 * 20_000
+
+
 def test_odd_rows(odd_documents, no_documents):
     library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
     encoded = odd_documents.select("text", token_count(MODEL)("text").alias("n"),
