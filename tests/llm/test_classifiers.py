@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -55,6 +56,17 @@ def test_quality_by_vocabulary_alone(two_vocabularies):
     assert sum((r["score"] >= 0.5) == bool(r["quality"]) for r in found) > 0.97 * len(found)
 
 
+def test_quality_sample_is_held_once(two_vocabularies):
+    """Fitting needs little memory beyond the weighted terms of the sample."""
+    tracemalloc.start()
+    try:
+        fit_quality_model(two_vocabularies.drop("quality"), two_vocabularies.drop("text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * 900 * quality.TERMS * 4
+
+
 def test_quality_against_a_plain_vote(two_vocabularies):
     model = fit_quality_model(two_vocabularies.drop("quality"), two_vocabularies.drop("text"))
     for text, found in two_vocabularies.limit(50).select("text", quality_of(model)("text")).collect():
