op9_token_counts: split and count pre-tokens in whole batches

Symptom: Counting sentencepiece tokens took 406 s of Python CPU per GB of documents, nearly all of the query's cost.
Evidence: Only about a fifth of that time went into encoding new pre-tokens; the rest was a regex search, a Counter and dictionary lookups in Python for every single text.
Fix: Arrow splits the texts of about 1 MB together and finds their distinct pre-tokens, so Python only sees each of these once; counts are then summed per text with numpy.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 559 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3642 -> 2427 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 121 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 192 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = "▁"
 # Blanks with the word after them, a word after a line feed, or a line feed.
-PRE_TOKEN = re.compile(r" +[^ \n]*|[^ \n]+|\n")
+PRE_TOKEN = r" +[^ \n]*|[^ \n]+|\n"
 REMEMBERED = 500_000
+PART_BYTES = 1_000_000
 
 
 class PieceCounter:
@@ -43,11 +45,27 @@ class PieceCounter:
 
     def count(self, text: str) -> int:
         """The number of pieces of a text."""
-        if not text:
-            return 0
-        frequencies = Counter(PRE_TOKEN.findall(" " + text.replace(BLANK, " ")))
-        self.learn(frequencies)
-        return sum(n * self.counts[token] for token, n in frequencies.items())
+        return int(self.count_each(pa.array([text], pa.string()))[0])
+
+    def count_each(self, texts: pa.Array) -> np.ndarray:
+        """The number of pieces of each text. Null and empty texts have none."""
+        texts = texts.fill_null("")
+        spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, BLANK, " "), " ")
+        # No text holds BLANK any more, so it can mark where a pre-token ends.
+        tokens = pc.split_pattern(pc.replace_substring_regex(spaced, PRE_TOKEN, rf"\0{BLANK}"), BLANK)
+        found = tokens.flatten().dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False)
+        self.learn(distinct)
+        counts = np.array([self.counts[token] for token in distinct], np.int64)
+        so_far = np.append(0, np.cumsum(counts[found.indices]))
+        return np.where(pc.equal(texts, ""), 0, np.diff(so_far[tokens.offsets]))
+
+
+def in_parts(texts: pa.Array, size: int = PART_BYTES) -> list[pa.Array]:
+    """The texts in parts of about `size` bytes, as splitting them takes several times their memory."""
+    part = np.cumsum(pc.binary_length(texts.fill_null(""))) // size
+    borders = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    return [texts.slice(start, end - start) for start, end in pairwise(borders)]
 
 
 def token_count(model: bytes) -> Callable[[str], Column]:
@@ -60,6 +78,6 @@ def token_count(model: bytes) -> Callable[[str], Column]:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PieceCounter(model)
         for texts in batches:
-            yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+            yield pa.array(np.concatenate([counter.count_each(part) for part in in_parts(texts)]), pa.int64())
 
     return count

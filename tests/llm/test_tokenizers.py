@@ -3,13 +3,14 @@ import random
 import sys
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from tests.conftest import source
 
 from codecensus.llm import jobs
 from codecensus.llm.byte_bpe import ByteBpe, MergeTable, bpe_encoded, bpe_text, read_ranks
-from codecensus.llm.token_counts import PieceCounter, token_count
+from codecensus.llm.token_counts import PieceCounter, in_parts, token_count
 
 RANKS = jobs.tokenizer_file(jobs.BPE_RANKS, None)
 MODEL = jobs.tokenizer_file(jobs.PIECE_MODEL, None)
@@ -25,6 +26,22 @@ def odd_texts():
     yield from ("".join(rng.choices(chars, k=rng.randint(1, 12))) for _ in range(3000))
 
 
+def python_calls(work):
+    """How many functions are called from Python during `work()`."""
+    calls = 0
+
+    def count(frame, event, argument):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        work()
+    finally:
+        sys.setprofile(None)
+    return calls
+
+
 def test_pieces_like_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
     counter = PieceCounter(MODEL)
@@ -35,6 +52,26 @@ def test_pieces_like_the_library(spark):
         assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(texts[r["doc_id"]].encode()), n, n > 4096)
 
 
+def test_pieces_of_texts_in_parts():
+    """Null, empty and long texts keep their own counts wherever a part ends."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
+    texts = [None, "", *odd_texts(), "", None, "long text " * 500, None, "", "the end"]
+    counter = PieceCounter(MODEL)
+    for size in (1, 100, 10_000_000):
+        parts = in_parts(pa.array(texts), size)
+        assert [t for part in parts for t in part.to_pylist()] == texts
+        assert [n for part in parts for n in counter.count_each(part)] == [len(library.encode(t or "")) for t in texts]
+    assert [len(part) for part in in_parts(pa.array([], pa.string()))] == [0]
+
+
+def test_repeated_words_take_no_python_calls():
+    """The Python calls grow with the distinct words, not with the texts that hold them."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(500)]
+    texts = pa.array([" ".join(rng.sample(words, k=len(words))) for _ in range(200)])
+    assert python_calls(lambda: PieceCounter(MODEL).count_each(texts)) - python_calls(lambda: PieceCounter(MODEL)) < 20 * 500
+
+
 def test_byte_tokens_like_the_library(spark):
     library = tiktoken.Encoding("test", pat_str=jobs.BPE_PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
     bpe = ByteBpe(RANKS, jobs.BPE_PATTERN)
@@ -70,18 +107,8 @@ def test_new_words_are_merged_together():
     """The Python calls for each new word don't grow with its length or merges."""
     rng = random.Random(3)
     text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(20_000))
-    bpe, calls = ByteBpe(RANKS, jobs.BPE_PATTERN), 0
-
-    def count(frame, event, argument):
-        nonlocal calls
-        calls += event in ("call", "c_call")
-
-    sys.setprofile(count)
-    try:
-        bpe.encode([text])
-    finally:
-        sys.setprofile(None)
-    assert calls < 20 * 20_000
+    bpe = ByteBpe(RANKS, jobs.BPE_PATTERN)
+    assert python_calls(lambda: bpe.encode([text])) < 20 * 20_000
 
 
 def test_odd_rows(odd_documents, no_documents):
