@@ -144,3 +144,14 @@ def test_dependency_drift(spark, tmp_path):
     src = fixtures.write_signature_drift(spark, str(tmp_path / "drift"))
     got = sorted(tuple(r) for r in dep_jobs.dependency_drift(spark, src).collect())
     assert got == [(2, 1, "added", "lib", "app"), (3, 4, "removed", "util", "tax")]
+
+
+def test_a_dependency_needs_both_projects_in_one_snapshot(spark, tmp_path):
+    """Project 1 uses Money before and Order after; project 2 owns Money after, Order always and a class without a name."""
+    tables = {name: ([], [], []) for name in fixtures.UPGRADE} | {
+        "code_keys": ([(1, 900, "app"), (2, 900, "lib"), (10, 102, "pay"), (11, 100, "Money"), (12, 100, "Order"),
+                       (13, 100, None)], [], []),
+        "objpro": ([(10, 1, 0), (10, 1, 0), (12, 2, 0), (12, 2, 0), (13, 2, 0)], [], [(11, 2, 0)]),
+        "objects": ([], [(10, 102, "pay(Money)")], [(10, 102, "pay(Order,Order)")])}
+    src = fixtures.write_snapshots(spark, str(tmp_path / "src"), tables)
+    assert [tuple(r) for r in dep_jobs.dependency_drift(spark, src).collect()] == [(1, 2, "added", "app", "lib")]

@@ -86,3 +86,13 @@ def test_quality_report_reads_each_table_once(spark):
     plan = quality.extract_quality_report(spark, source("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     scans = [line for line in plan.splitlines() if "Relation [" in line]
     assert len(scans) == 7  # six tables, and code_keys once more to look up callees
+
+
+def test_dependencies_of_two_snapshots_share_their_rows(spark):
+    df = dependencies.dependency_drift(spark, source("sf0.001"))
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    # Memberships are read and shuffled once, for methods and for classes.
+    assert len(_scans(plan, "idobj")) == 1
+    # Class names are joined once for both snapshots.
+    assert re.search(r"Join \[class_name#\d+\], \[class_name#\d+\]", plan)
