op9_token_counts: remember fewer pre-tokens, to make room for a batch

Symptom: Splitting texts together took about 15 MB more memory in a task than splitting them one by one.
Evidence: Counting 30,000 documents in one process peaked at 368 to 372 MB, against 353 MB with texts split one by one.
Fix: At most 340,000 pre-tokens are remembered instead of 500,000 and those of one text or batch on top.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 559 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3642 -> 2427 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 121 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 192 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 # Blanks with the word after them, a word after a line feed, or a line feed.
 PRE_TOKEN = r" +[^ \n]*|[^ \n]+|\n"
-REMEMBERED = 500_000
+REMEMBERED = 340_000
 PART_BYTES = 1_000_000
 
 
@@ -37,9 +37,9 @@ class PieceCounter:
 
     def learn(self, tokens: Iterable[str]) -> None:
         """Count the pieces of pre-tokens not met before."""
-        if len(self.counts) > REMEMBERED:  # start anew; memory stays bounded
-            self.counts = {}
         new = [token for token in tokens if token not in self.counts]
+        if len(self.counts) + len(new) > REMEMBERED:  # start anew; memory stays bounded
+            self.counts, new = {}, list(tokens)
         encoded = self.processor.encode(["\n" + token for token in new], num_threads=1)
         self.counts.update(zip(new, (len(ids) - self.border for ids in encoded), strict=True))
 
